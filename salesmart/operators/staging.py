@@ -38,6 +38,14 @@ def to_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+AsOf = str | dt.date | Column
+
+
+def _as_of_col(as_of: AsOf) -> Column:
+    """A run date: a fixed date, or a per-row date column (e.g. delivery day)."""
+    return as_of if isinstance(as_of, Column) else F.lit(to_date(as_of))
+
+
 @dataclass(frozen=True)
 class Rule:
     """One keep-condition of a staging model."""
@@ -47,7 +55,7 @@ class Rule:
     low: int | None = None
     high: int | None = None
 
-    def passes(self, as_of: dt.date) -> Column:
+    def passes(self, as_of: AsOf) -> Column:
         c = F.col(self.column)
         if self.test == "not_null":
             return c.isNotNull()
@@ -56,7 +64,7 @@ class Rule:
         if self.test == "non_negative":
             return c >= 0
         if self.test == "not_future":
-            return as_date(c) <= F.lit(as_of)
+            return as_date(c) <= _as_of_col(as_of)
         if self.test == "between":
             return c.between(self.low, self.high)
         raise ValueError(f"unknown rule test {self.test!r}")
@@ -244,7 +252,7 @@ MODELS: dict[str, StagingModel] = {
 }
 
 
-def keep_condition(model: StagingModel, as_of: dt.date) -> Column:
+def keep_condition(model: StagingModel, as_of: AsOf) -> Column:
     cond = None
     for rule in model.rules:
         p = rule.passes(as_of)
@@ -252,16 +260,19 @@ def keep_condition(model: StagingModel, as_of: dt.date) -> Column:
     return cond
 
 
-def stage(
-    name: str, raw: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
-) -> DataFrame:
+def stage(name: str, raw: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Build one staging model from its raw sheet."""
     model = MODELS[name]
-    return model.project(raw.filter(keep_condition(model, to_date(as_of))))
+    return model.project(raw.filter(keep_condition(model, as_of)))
+
+
+def kept_flag(name: str, as_of: AsOf = DEFAULT_AS_OF) -> Column:
+    """True for rows the model keeps, false otherwise (never NULL)."""
+    return F.coalesce(keep_condition(MODELS[name], as_of), F.lit(False))
 
 
 def stage_all(
-    raw: dict[str, DataFrame], as_of: str | dt.date = DEFAULT_AS_OF
+    raw: dict[str, DataFrame], as_of: AsOf = DEFAULT_AS_OF
 ) -> dict[str, DataFrame]:
     """All six staging models from the raw tables, with one as_of for all."""
     return {name: stage(name, raw[m.source], as_of) for name, m in MODELS.items()}
@@ -303,13 +314,10 @@ def row_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
 
 
-def rejected_rows(
-    name: str, raw: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
-) -> DataFrame:
+def rejected_rows(name: str, raw: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Raw rows that staging drops: source_table, first broken rule, row as JSON."""
     model = MODELS[name]
-    as_of = to_date(as_of)
-    kept = F.coalesce(keep_condition(model, as_of), F.lit(False))
+    kept = kept_flag(name, as_of)
     first_failure = F.coalesce(
         *[
             F.when(~F.coalesce(r.passes(as_of), F.lit(False)), r.reason())
@@ -324,7 +332,7 @@ def rejected_rows(
 
 
 def quarantine_rejected_rows(
-    raw: dict[str, DataFrame], as_of: str | dt.date = DEFAULT_AS_OF
+    raw: dict[str, DataFrame], as_of: AsOf = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every raw row of the six sheets that staging rejects, in one table."""
     out = None

@@ -14,8 +14,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts, quality, reports, staging
+from salesmart.operators import (
+    approx,
+    audits,
+    dimensions,
+    feed,
+    forecast,
+    marts,
+    quality,
+    reports,
+    schema_check,
+    staging,
+)
 from salesmart.operators.staging import DEFAULT_AS_OF
+from salesmart.plans import incremental, refresh
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.raw import read_feed, read_raw
 
@@ -277,3 +289,176 @@ def quality_gate(spark, source_dir, models=None, raise_on_failure: bool = False)
     if raise_on_failure and not published.first()["passed"]:
         raise QualityGateFailed("data-quality checks failed; see marts.quality_report")
     return published
+
+
+# --- audits --------------------------------------------------------------
+
+
+def duplicate_transaction_report(spark, source_dir) -> DataFrame:
+    return audits.duplicate_transaction_report(Inputs(spark, source_dir).tx)
+
+
+def orphan_reference_report(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.orphan_reference_report({n: i.staged(n) for n in staging.MODELS})
+
+
+def profit_consistency_check(spark, source_dir) -> DataFrame:
+    return audits.profit_consistency_check(Inputs(spark, source_dir).tx)
+
+
+def revenue_reconciliation(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return audits.revenue_reconciliation(i.tx, i.sales_performance(), i.distributor_summary())
+
+
+def freshness_check(spark, source_dir, as_of=DEFAULT_AS_OF, max_lag_days: int = 7):
+    i = Inputs(spark, source_dir, as_of)
+    sources = {
+        "raw_transactions": (i.raw["raw_transactions"], "transaction_date"),
+        "raw_transaction_updates": (i.feed, "delivered_at"),
+    }
+    return audits.freshness_check(sources, as_of, max_lag_days)
+
+
+def raw_schema_validation(spark, source_dir, fail_on_missing: bool = True) -> DataFrame:
+    """Compare each raw sheet with its declared columns; fail on a missing one."""
+    report = schema_check.validate_raw_tables(spark, read_raw(spark, source_dir))
+    if fail_on_missing:
+        schema_check.require_complete(report)
+    return report
+
+
+# --- feed ----------------------------------------------------------------
+
+
+def late_arrival_report(spark, source_dir) -> DataFrame:
+    return feed.late_arrival_report(read_feed(spark, source_dir))
+
+
+def feed_batch_validation(spark, source_dir, max_reject_pct: float = 5.0) -> DataFrame:
+    """Per-batch validation, published with the rejected rows held in quarantine."""
+    wh = Warehouse(spark)
+    rows = read_feed(spark, source_dir)
+    wh.publish(feed.rejected_deliveries(rows), "staging", "feed_rejected_rows")
+    wh.publish(feed.feed_batch_validation(rows, max_reject_pct), "staging", "feed_batch_validation")
+    return wh.table("staging", "feed_batch_validation")
+
+
+def feed_batch_dedup(spark, source_dir) -> DataFrame:
+    """Redelivery counts per batch; the deduplicated feed is published once."""
+    wh = Warehouse(spark)
+    rows = read_feed(spark, source_dir)
+    wh.publish(feed.distinct_deliveries(rows), "staging", "feed_deduplicated")
+    return feed.feed_batch_dedup(rows)
+
+
+def transactions_upsert(spark, source_dir) -> DataFrame:
+    """Merge the feed into the transactions; publish merged and quarantined rows."""
+    wh = Warehouse(spark)
+    base = read_raw(spark, source_dir)["raw_transactions"]
+    updates = read_feed(spark, source_dir)
+    merged, conflicted = feed.merge_latest(base, updates)
+    wh.publish(feed.conflicting_versions(base, updates, conflicted), "staging", "transactions_quarantine")
+    wh.publish(merged, "staging", "transactions_merged")
+    return wh.table("staging", "transactions_merged")
+
+
+def incremental_marts_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir, as_of)
+    return incremental.incremental_marts_refresh(
+        spark, i.raw["raw_transactions"], i.feed, i.distributors, source_dir, as_of
+    )
+
+
+# --- approximate and sampled views ----------------------------------------
+
+
+def approx_distinct_transactions(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return approx.approx_distinct_transactions(i.tx, i.distributors)
+
+
+def approx_order_value_quantiles(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return approx.approx_order_value_quantiles(i.tx, i.products)
+
+
+def approx_top_products(spark, source_dir, share: float = 0.01) -> DataFrame:
+    return approx.approx_top_products(Inputs(spark, source_dir).tx, share)
+
+
+def sample_transactions(spark, source_dir, fraction: float = 0.01, seed: int = 42):
+    return approx.sample_transactions(Inputs(spark, source_dir).tx, fraction, seed)
+
+
+def salesperson_revenue_forecast(spark, source_dir, horizon: int = 3) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return forecast.salesperson_revenue_forecast(i.tx, i.targets, horizon)
+
+
+# --- star schema and partitioned fact ---------------------------------------
+
+
+def keyed_star_schema(spark, source_dir) -> DataFrame:
+    """Publish keyed dimensions and the sales fact; return the fact."""
+    wh = Warehouse(spark)
+    i = Inputs(spark, source_dir)
+    star = dimensions.star_schema({n: i.staged(n) for n in staging.MODELS})
+    for name, key in (
+        ("dim_product", ("product_id", "product_key")),
+        ("dim_distributor", ("distributor_id", "distributor_key")),
+        ("dim_salesperson", ("salesperson_id", "salesperson_key")),
+    ):
+        wh.publish(star[name], "marts", name)
+        if not dimensions.key_collisions(wh.table("marts", name), *key).isEmpty():
+            raise RuntimeError(f"surrogate key collision in {name}")
+    wh.publish(star["dim_date"], "marts", "dim_date")
+    wh.publish(star["fact_sales"], "marts", "fact_sales")
+    return wh.table("marts", "fact_sales")
+
+
+def partitioned_fact_write(spark, source_dir) -> DataFrame:
+    """Write staged transactions partitioned by sales year and month.
+
+    Only the partitions present in the input are replaced; the returned rows
+    count what was written per partition.
+    """
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark)
+    tx = Inputs(spark, source_dir).tx.withColumn(
+        "year", F.year("transaction_date").cast("bigint")
+    ).withColumn("month", F.month("transaction_date").cast("bigint"))
+    wh.overwrite_partitions(tx, "staging", "stg_transactions_by_month", ["year", "month"])
+    written = wh.table("staging", "stg_transactions_by_month")
+    touched = tx.select("year", "month").distinct()
+    return (
+        written.join(touched, ["year", "month"], "left_semi")
+        .groupBy("year", "month")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+# --- refresh jobs ---------------------------------------------------------
+
+
+def raw_full_refresh(spark, source_dir) -> DataFrame:
+    """Replace raw.raw_transactions with the Transactions sheet's rows."""
+    return refresh.raw_full_refresh(
+        spark, read_raw(spark, source_dir)["raw_transactions"], "Transactions"
+    )
+
+
+def staging_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return refresh.staging_refresh(spark, read_raw(spark, source_dir), as_of)
+
+
+def marts_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    i = Inputs(spark, source_dir, as_of)
+    return refresh.marts_refresh(spark, {n: i.staged(n) for n in staging.MODELS})
+
+
+def warehouse_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily refresh; failing checks are recorded in marts.refresh_runs, not raised."""
+    return refresh.warehouse_refresh(spark, source_dir, as_of)

@@ -94,17 +94,21 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{layer}.{name}")
 
-    def point(self, layer: str, name: str, location: str) -> None:
+    def point(
+        self, layer: str, name: str, location: str, partitioned: bool = False
+    ) -> None:
         """Make `<layer>.<name>` read from `location` (one catalog operation)."""
         self.ensure_namespace(layer)
         qualified = f"{layer}.{name}"
         if self.exists(layer, name):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
             self.spark.sql(
                 f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'"
             )
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def publish(
         self,
@@ -125,7 +129,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        self.point(layer, name, location)
+        self.point(layer, name, location, partitioned=bool(partition_by))
         return int(obs.get["rows"])
 
     def overwrite_partitions(
@@ -144,7 +148,4 @@ class Warehouse:
             .partitionBy(*partition_by)
             .parquet(location)
         )
-        if self.exists(layer, name):
-            self.spark.sql(f"REFRESH TABLE {layer}.{name}")
-        else:
-            self.point(layer, name, location)
+        self.point(layer, name, location, partitioned=True)
