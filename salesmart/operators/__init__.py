@@ -10,6 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 _SQL = resources.files(__package__) / "sql"
+# Common table expressions every reference query may use, in order.
+_SHARED = ("staged_tables", "sales_monthly_totals", "quality_checks", "feed_tables")
 
 
 def reference_sql(name: str) -> str:
@@ -19,14 +21,13 @@ def reference_sql(name: str) -> str:
     the two marts are defined as common table expressions in front of the
     query, so the text runs as one statement.
     """
-    prefix = (_SQL / "staged_tables.sql").read_text() + (
-        _SQL / "sales_monthly_totals.sql"
-    ).read_text()
+    prefix = "".join((_SQL / f"{part}.sql").read_text() for part in _SHARED)
     return prefix + (_SQL / f"{name}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
-    skip = {"staged_tables.sql", "sales_monthly_totals.sql"}
     return sorted(
-        p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name not in skip
+        p.name[:-4]
+        for p in _SQL.iterdir()
+        if p.name.endswith(".sql") and p.name[:-4] not in _SHARED
     )

@@ -5,38 +5,10 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, data_dir, duck, rows_of
 
-from salesmart.operators import reference_sql
+from salesmart.operators import reference_sql, reference_sql_names
 from salesmart.plans import jobs
 
-QUERIES = [
-    "stg_transactions",
-    "stg_products",
-    "stg_distributors",
-    "stg_salespersons",
-    "stg_monthly_targets",
-    "stg_date",
-    "sales_performance_mart",
-    "distributor_summary_mart",
-    "top_products",
-    "top_region_growth",
-    "avg_target_achievement",
-    "top_return_rate",
-    "rolling_category_revenue",
-    "region_monthly_revenue",
-    "category_yoy_growth",
-    "salesperson_mom_growth",
-    "distributor_rolling_revenue",
-    "target_gap_report",
-    "product_return_rates",
-    "payment_method_mix",
-    "monthly_salesperson_rank",
-    "inactive_entity_sales",
-    "top_products_per_category",
-    "target_vs_actual_reconciliation",
-    "discount_depth_by_category",
-    "ytd_target_tracking",
-    "dormant_distributors",
-]
+QUERIES = reference_sql_names()
 
 ORDERED = {"distributor_summary_mart", "rolling_category_revenue", "top_products",
            "avg_target_achievement"}
