@@ -24,3 +24,26 @@
     FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS n FROM merge_latest)
     WHERE n = 1
 )
+, feed_staged AS (
+    -- Feed rows that staging keeps when judged on their own delivery day.
+    SELECT transaction_id, product_id,
+           coalesce(distributor_id, 'Unknown') AS distributor_id, salesperson_id,
+           CAST(transaction_date AS DATE) AS transaction_date,
+           quantity, unit_price_ngn, discount_pct, discount_amount_ngn, revenue_ngn,
+           cogs_ngn, gross_profit_ngn, payment_method, delivery_status,
+           transaction_status, notes,
+           coalesce(lower(transaction_status) = 'returned', false) AS is_returned,
+           CASE WHEN revenue_ngn > 0 THEN gross_profit_ngn / revenue_ngn * 100 END AS profit_margin_pct,
+           CASE WHEN quantity > 0 THEN revenue_ngn / quantity END AS unit_revenue_ngn,
+           delivered_at, batch_id
+    FROM raw_transaction_updates
+    WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL
+      AND salesperson_id IS NOT NULL AND quantity > 0 AND revenue_ngn >= 0
+      AND CAST(transaction_date AS DATE) <= CAST(delivered_at AS DATE)
+), feed_kept_at_close AS (
+    -- Feed rows that staging keeps with the run date 2026-01-31.
+    SELECT * FROM raw_transaction_updates
+    WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL
+      AND salesperson_id IS NOT NULL AND quantity > 0 AND revenue_ngn >= 0
+      AND CAST(transaction_date AS DATE) <= DATE '2026-01-31'
+)

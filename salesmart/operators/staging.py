@@ -84,8 +84,9 @@ class Rule:
         )
 
 
-def _transactions(df: DataFrame) -> DataFrame:
-    return df.select(
+def transaction_columns() -> list:
+    """The 19 staged transaction columns as expressions over raw columns."""
+    return [
         "transaction_id",
         "product_id",
         fill_unknown("distributor_id").alias("distributor_id"),
@@ -105,7 +106,11 @@ def _transactions(df: DataFrame) -> DataFrame:
         returned_flag("transaction_status").alias("is_returned"),
         profit_margin("gross_profit_ngn", "revenue_ngn").alias("profit_margin_pct"),
         unit_revenue("revenue_ngn", "quantity").alias("unit_revenue_ngn"),
-    )
+    ]
+
+
+def _transactions(df: DataFrame) -> DataFrame:
+    return df.select(*transaction_columns())
 
 
 def _products(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ to the driver except row counts.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ from salesmart.operators import (
 from salesmart.operators.staging import DEFAULT_AS_OF
 from salesmart.plans import incremental, refresh
 from salesmart.plans.warehouse import Warehouse
-from salesmart.sources.raw import read_feed, read_raw
+from salesmart.sources.raw import FEED_TABLE, read_feed, read_raw, table_path
+from salesmart.streaming import feed_stream
 
 
 class Inputs:
@@ -462,3 +464,44 @@ def marts_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 def warehouse_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily refresh; failing checks are recorded in marts.refresh_runs, not raised."""
     return refresh.warehouse_refresh(spark, source_dir, as_of)
+
+
+# --- streams over the feed ---------------------------------------------------
+
+FEED_AS_OF = dt.date(2026, 1, 31)
+
+
+def _stream_dir(spark, name: str, source: str) -> str:
+    """Sink and checkpoint folder of one stream over one source."""
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{Warehouse(spark).root}/streams/{name}/{digest}"
+
+
+def _feed_source(source_dir: str) -> str:
+    return feed_stream.exact_path_glob(table_path(source_dir, FEED_TABLE))
+
+
+def stream_feed_ingest(spark, source_dir) -> DataFrame:
+    """Stream the feed through staging into an append-only staged feed."""
+    src = _feed_source(source_dir)
+    return feed_stream.run_feed_ingest(spark, src, _stream_dir(spark, "feed_ingest", src))
+
+
+def stream_upsert_latest(spark, source_dir) -> DataFrame:
+    """Stream the feed into a current-state table of latest versions."""
+    src = _feed_source(source_dir)
+    return feed_stream.run_upsert_latest(spark, src, _stream_dir(spark, "upsert_latest", src))
+
+
+def stream_daily_revenue_watermark(spark, source_dir, as_of=FEED_AS_OF) -> DataFrame:
+    """Stream daily revenue by sale date with a seven-day lateness allowance."""
+    src = _feed_source(source_dir)
+    out = _stream_dir(spark, "daily_revenue", src)
+    return feed_stream.run_daily_revenue_watermark(spark, src, out, as_of)
+
+
+def stream_distributor_month_revenue(spark, source_dir, as_of=FEED_AS_OF) -> DataFrame:
+    """Stream running monthly revenue per distributor, redeliveries once."""
+    src = _feed_source(source_dir)
+    out = _stream_dir(spark, "distributor_month_revenue", src)
+    return feed_stream.run_distributor_month_revenue(spark, src, out, as_of)
