@@ -30,6 +30,7 @@ from salesmart.operators import (
 from salesmart.operators.staging import DEFAULT_AS_OF
 from salesmart.plans import incremental, refresh
 from salesmart.plans.warehouse import Warehouse
+from salesmart.sources import jdbc
 from salesmart.sources.raw import FEED_TABLE, read_feed, read_raw, table_path
 from salesmart.streaming import feed_stream
 
@@ -505,3 +506,15 @@ def stream_distributor_month_revenue(spark, source_dir, as_of=FEED_AS_OF) -> Dat
     src = _feed_source(source_dir)
     out = _stream_dir(spark, "distributor_month_revenue", src)
     return feed_stream.run_distributor_month_revenue(spark, src, out, as_of)
+
+
+# --- database round trip -----------------------------------------------------
+
+
+def jdbc_roundtrip(spark, source_dir, url: str = jdbc.EMBEDDED_URL, properties=None):
+    """raw_transactions through a database table and back, read in parallel."""
+    props = properties or {"driver": jdbc.EMBEDDED_DRIVER}
+    raw = read_raw(spark, source_dir)["raw_transactions"]
+    return jdbc.roundtrip(
+        spark, raw, url, "raw_transactions", "transaction_date", 8, props
+    )
