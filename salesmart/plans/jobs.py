@@ -31,10 +31,23 @@ from salesmart.operators.staging import DEFAULT_AS_OF
 from salesmart.plans import incremental, refresh
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources import jdbc
-from salesmart.sources.raw import FEED_TABLE, read_feed, read_raw, table_path
+from salesmart.sources.raw import FEED_TABLE, read_feed, read_raw, read_table, table_path
 from salesmart.streaming import feed_stream
 
 
+class _LazyTables(dict):
+    """Raw tables opened on first use, so a job lists only the files it reads."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__()
+        self.spark, self.source_dir = spark, source_dir
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = read_table(self.spark, self.source_dir, name)
+        self[name] = df
+        return df
+
+
 class Inputs:
     """Raw tables of one source folder and their staged versions, built lazily."""
 
@@ -44,7 +57,7 @@ class Inputs:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
-        self.raw = read_raw(spark, source_dir)
+        self.raw = _LazyTables(spark, source_dir)
         self._staged: dict[str, DataFrame] = {}
 
     def staged(self, name: str) -> DataFrame:

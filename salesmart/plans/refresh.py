@@ -1,8 +1,8 @@
 """Daily refresh: sheets to raw, raw to staging, staging to marts, then checks.
 
 Each step publishes one table through the warehouse (complete new version,
-then an atomic catalog switch), is retried up to twice, and is recorded in a
-run manifest. A run that stops part-way -- a failed step or a lost driver --
+then an atomic catalog switch), is retried up to twice, and is recorded in an
+append-only run manifest. A run that stops part-way -- a failed step or a lost driver --
 is resumed by starting it again with the same ``run_id``: steps already in
 the manifest are not redone, the rest are, and since every publish replaces a
 whole table, the end state equals one uninterrupted run. Later layers read
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ COUNT_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType(), False),
     ]
 )
-MANIFEST = ("marts", "refresh_manifest")
+MANIFEST_SCHEMA = "run_id string, layer string, table_name string, row_count bigint"
 RUNS = ("marts", "refresh_runs")
 
 
@@ -102,27 +103,26 @@ class WarehouseRefresh:
         self.on_step = on_step
         self.wh = Warehouse(spark)
 
+    def _manifest_dir(self) -> str:
+        return f"{self.wh.root}/marts/refresh_manifest"
+
     def _done(self) -> dict[tuple[str, str], int]:
-        if not self.wh.exists(*MANIFEST):
+        """Tables this run already published, from its append-only manifest."""
+        try:
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_dir())
+        except AnalysisException:
             return {}
         rows = (
-            self.wh.table(*MANIFEST)
-            .filter(F.col("run_id") == self.run_id)
+            manifest.filter(F.col("run_id") == self.run_id)
             .select("layer", "table_name", "row_count")
             .collect()
         )
         return {(r.layer, r.table_name): r.row_count for r in rows}
 
     def _record(self, layer: str, name: str, rows: int) -> None:
-        entry = self.spark.createDataFrame(
-            [(self.run_id, layer, name, rows)],
-            "run_id string, layer string, table_name string, row_count bigint",
-        )
-        if self.wh.exists(*MANIFEST):
-            entry = self.wh.table(*MANIFEST).unionByName(entry)
-        # The new version is written to its own folder while the old one is
-        # read, so appending by republishing needs no intermediate copy.
-        self.wh.publish(entry, *MANIFEST)
+        """Append one manifest entry as its own file (atomic on commit)."""
+        entry = self.spark.createDataFrame([(self.run_id, layer, name, rows)], MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._manifest_dir())
 
     def _step(self, done, layer: str, name: str, build: Callable[[], DataFrame]) -> int:
         if (layer, name) in done:
