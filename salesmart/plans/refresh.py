@@ -2,7 +2,8 @@
 
 Each step publishes one table through the warehouse (complete new version,
 then an atomic catalog switch), is retried up to twice, and is recorded in an
-append-only run manifest. A run that stops part-way -- a failed step or a lost driver --
+append-only run manifest. Tables of one layer are independent, so they are
+published concurrently; layers run in order. A run that stops part-way -- a failed step or a lost driver --
 is resumed by starting it again with the same ``run_id``: steps already in
 the manifest are not redone, the rest are, and since every publish replaces a
 whole table, the end state equals one uninterrupted run. Later layers read
@@ -13,7 +14,9 @@ layers.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,13 +98,16 @@ class WarehouseRefresh:
         as_of: str | dt.date = DEFAULT_AS_OF,
         run_id: str | None = None,
         on_step: Callable[[str, str, int], None] | None = None,
+        parallelism: int = 4,
     ):
         self.spark = spark
+        self.parallelism = parallelism
         self.source_dir = source_dir
         self.as_of = staging.to_date(as_of)
         self.run_id = run_id or new_version()
         self.on_step = on_step
         self.wh = Warehouse(spark)
+        self._lock = threading.Lock()
 
     def _manifest_dir(self) -> str:
         return f"{self.wh.root}/marts/refresh_manifest"
@@ -109,7 +115,9 @@ class WarehouseRefresh:
     def _done(self) -> dict[tuple[str, str], int]:
         """Tables this run already published, from its append-only manifest."""
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_dir())
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(
+                f"{self._manifest_dir()}/*"
+            )
         except AnalysisException:
             return {}
         rows = (
@@ -120,9 +128,14 @@ class WarehouseRefresh:
         return {(r.layer, r.table_name): r.row_count for r in rows}
 
     def _record(self, layer: str, name: str, rows: int) -> None:
-        """Append one manifest entry as its own file (atomic on commit)."""
+        """Add one manifest entry in a folder of its own (visible once committed).
+
+        Separate folders let concurrent steps record without sharing an
+        output committer's staging area.
+        """
         entry = self.spark.createDataFrame([(self.run_id, layer, name, rows)], MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest_dir())
+        folder = f"{self._manifest_dir()}/{self.run_id}-{layer}-{name}-{new_version()}"
+        entry.coalesce(1).write.mode("errorifexists").parquet(folder)
 
     def _step(self, done, layer: str, name: str, build: Callable[[], DataFrame]) -> int:
         if (layer, name) in done:
@@ -130,41 +143,53 @@ class WarehouseRefresh:
         rows = with_retries(lambda: self.wh.publish(build(), layer, name))
         self._record(layer, name, rows)
         if self.on_step:
-            self.on_step(layer, name, rows)
+            with self._lock:
+                self.on_step(layer, name, rows)
         return rows
 
+    def _layer(self, done, layer: str, builders: dict[str, Callable[[], DataFrame]]):
+        """Publish one layer's tables concurrently; Spark runs their jobs side by side."""
+        self.wh.ensure_namespace(layer)
+        with ThreadPoolExecutor(max_workers=min(len(builders), self.parallelism)) as pool:
+            futures = {
+                name: pool.submit(self._step, done, layer, name, build)
+                for name, build in builders.items()
+            }
+            return [(layer, name, futures[name].result()) for name in builders]
+
     def run(self, fail_on_checks: bool = False) -> DataFrame:
         done = self._done()
-        counts: list[tuple[str, str, int]] = []
-        for name in RAW_TABLES:
-            rows = self._step(
-                done, "raw", name, lambda n=name: read_table(self.spark, self.source_dir, n)
-            )
-            counts.append(("raw", name, rows))
+        counts = self._layer(
+            done,
+            "raw",
+            {n: (lambda n=n: read_table(self.spark, self.source_dir, n)) for n in RAW_TABLES},
+        )
 
         raw = {name: self.wh.table("raw", name) for name in RAW_TABLES}
-        for name, model in staging.MODELS.items():
-            rows = self._step(
-                done,
-                "staging",
-                name,
-                lambda n=name, m=model: staging.stage(n, raw[m.source], self.as_of),
-            )
-            counts.append(("staging", name, rows))
+        counts += self._layer(
+            done,
+            "staging",
+            {
+                name: (lambda n=name, m=model: staging.stage(n, raw[m.source], self.as_of))
+                for name, model in staging.MODELS.items()
+            },
+        )
 
         staged = {name: self.wh.table("staging", name) for name in staging.MODELS}
-        builders = {
-            "sales_performance_mart": lambda: marts.sales_performance_mart(
-                staged["stg_transactions"],
-                staged["stg_salespersons"],
-                staged["stg_monthly_targets"],
-            ),
-            "distributor_summary_mart": lambda: marts.distributor_summary_unsorted(
-                staged["stg_transactions"], staged["stg_distributors"]
-            ),
-        }
-        for name, build in builders.items():
-            counts.append(("marts", name, self._step(done, "marts", name, build)))
+        counts += self._layer(
+            done,
+            "marts",
+            {
+                "sales_performance_mart": lambda: marts.sales_performance_mart(
+                    staged["stg_transactions"],
+                    staged["stg_salespersons"],
+                    staged["stg_monthly_targets"],
+                ),
+                "distributor_summary_mart": lambda: marts.distributor_summary_unsorted(
+                    staged["stg_transactions"], staged["stg_distributors"]
+                ),
+            },
+        )
 
         tables = dict(staged)
         tables["distributor_summary_mart"] = self.wh.table("marts", "distributor_summary_mart")
