@@ -101,3 +101,32 @@ def month_of(c: str | Column) -> Column:
 def month_index(year: str | Column, month: str | Column) -> Column:
     """Months since year 0, so consecutive calendar months differ by one."""
     return col(year) * 12 + col(month) - 1
+
+
+def calculated_achievement(actual: str | Column, target: str | Column) -> Column:
+    """Summed revenue against the month's target, in percent; NULL unless target > 0."""
+    return F.when(col(target) > 0, col(actual) / col(target) * 100)
+
+
+def achievement_vs_target(
+    actual: str | Column, target: str | Column, supplied: str | Column
+) -> Column:
+    """The calculated achievement wins; the sheet's supplied figure fills in."""
+    return F.coalesce(
+        F.when(col(target) != 0, col(actual) / col(target) * 100), col(supplied)
+    )
+
+
+def return_rate(returns: str | Column, transactions: str | Column) -> Column:
+    """Returned rows per 100 transactions; 0 when there are none."""
+    return pct_or(returns, transactions, 0.0)
+
+
+def avg_order_value(revenue: str | Column, transactions: str | Column) -> Column:
+    """Revenue per transaction; 0 when there are none."""
+    return ratio_or(revenue, transactions, 0.0)
+
+
+def gross_margin(profit: str | Column, revenue: str | Column) -> Column:
+    """Summed profit over summed revenue, in percent; 0 unless revenue > 0."""
+    return pct_or(profit, revenue, 0.0)

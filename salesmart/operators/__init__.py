@@ -10,6 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 _SQL = resources.files(__package__) / "sql"
+# Reference SQL of the single-step queries lives beside them in plans/sql.
+_STEP_SQL = resources.files("salesmart.plans") / "sql"
 # Common table expressions every reference query may use, in order.
 _SHARED = ("staged_tables", "sales_monthly_totals", "quality_checks", "feed_tables")
 
@@ -22,12 +24,16 @@ def reference_sql(name: str) -> str:
     query, so the text runs as one statement.
     """
     prefix = "".join((_SQL / f"{part}.sql").read_text() for part in _SHARED)
-    return prefix + (_SQL / f"{name}.sql").read_text()
+    body = _SQL / f"{name}.sql"
+    if not body.is_file():
+        body = _STEP_SQL / f"{name}.sql"
+    return prefix + body.read_text()
 
 
 def reference_sql_names() -> list[str]:
     return sorted(
         p.name[:-4]
-        for p in _SQL.iterdir()
+        for folder in (_SQL, _STEP_SQL)
+        for p in folder.iterdir()
         if p.name.endswith(".sql") and p.name[:-4] not in _SHARED
     )

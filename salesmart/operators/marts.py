@@ -14,12 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import (
+    achievement_vs_target,
+    avg_order_value,
+    calculated_achievement,
+    gross_margin,
     money_sum,
     month_of,
-    pct_or,
-    ratio_or,
+    return_rate,
     year_of,
 )
+from salesmart.functions.relational import (
+    distinct_count,
+    left_join_dimension,
+    left_join_targets,
+    returned_rows,
+)
 
 
 def monthly_totals(
@@ -38,8 +47,8 @@ def monthly_totals(
         money_sum("revenue_ngn").alias(revenue),
         F.sum("quantity").cast("bigint").alias(quantity),
         money_sum("gross_profit_ngn").alias(profit),
-        F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count_if("is_returned").cast("bigint").alias("total_returns"),
+        distinct_count("transaction_id").alias("total_transactions"),
+        returned_rows("is_returned").alias("total_returns"),
     )
 
 
@@ -92,25 +101,19 @@ def sales_performance_mart(
         "target_revenue_ngn",
         F.col("achievement_pct").alias("source_achievement_pct"),
     )
-    actual, target = F.col("actual_revenue_ngn"), F.col("target_revenue_ngn")
-    calculated = F.when(target > 0, actual / target * 100)
-    return (
-        sales.join(people, "salesperson_id", "left")
-        .join(month_targets, ["salesperson_id", "year", "month"], "left")
-        .select(
-            *SALES_PERFORMANCE_COLUMNS[:13],
-            calculated.alias("calculated_achievement_pct"),
-            F.coalesce(
-                F.when(target != 0, actual / target * 100),
-                F.col("source_achievement_pct"),
-            ).alias("achievement_pct"),
-            pct_or("total_returns", "total_transactions", 0.0).alias(
-                "return_rate_pct"
-            ),
-            ratio_or("actual_revenue_ngn", "total_transactions", 0.0).alias(
-                "avg_order_value_ngn"
-            ),
-        )
+    joined = left_join_targets(left_join_dimension(sales, people, "salesperson_id"), month_targets)
+    return joined.select(
+        *SALES_PERFORMANCE_COLUMNS[:13],
+        calculated_achievement("actual_revenue_ngn", "target_revenue_ngn").alias(
+            "calculated_achievement_pct"
+        ),
+        achievement_vs_target(
+            "actual_revenue_ngn", "target_revenue_ngn", "source_achievement_pct"
+        ).alias("achievement_pct"),
+        return_rate("total_returns", "total_transactions").alias("return_rate_pct"),
+        avg_order_value("actual_revenue_ngn", "total_transactions").alias(
+            "avg_order_value_ngn"
+        ),
     )
 
 
@@ -148,13 +151,13 @@ def distributor_summary_unsorted(tx: DataFrame, distributors: DataFrame) -> Data
     outlets = distributors.select(
         "distributor_id", "distributor_name", "region", "city", "outlet_type"
     )
-    return sales.join(outlets, "distributor_id", "left").select(
+    return left_join_dimension(sales, outlets, "distributor_id").select(
         *DISTRIBUTOR_SUMMARY_COLUMNS[:12],
-        pct_or("total_returns", "total_transactions", 0.0).alias("return_rate_pct"),
-        ratio_or("total_revenue_ngn", "total_transactions", 0.0).alias(
+        return_rate("total_returns", "total_transactions").alias("return_rate_pct"),
+        avg_order_value("total_revenue_ngn", "total_transactions").alias(
             "avg_order_value_ngn"
         ),
-        pct_or("total_gross_profit", "total_revenue_ngn", 0.0).alias(
+        gross_margin("total_gross_profit", "total_revenue_ngn").alias(
             "gross_profit_margin_pct"
         ),
     )

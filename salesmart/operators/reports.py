@@ -30,6 +30,19 @@ from salesmart.functions.measures import (
     pct_or,
     year_of,
 )
+from salesmart.functions.relational import (
+    filter_period,
+    grouped_avg,
+    join_after_aggregate,
+    join_calendar,
+    join_dimension,
+    join_star_calendar,
+    previous_period,
+    returned_rows,
+    rolling_sum,
+    sort_ascending,
+    top_k,
+)
 from salesmart.operators.marts import sales_performance_mart
 from salesmart.operators.staging import DEFAULT_AS_OF, to_date
 
@@ -45,8 +58,7 @@ def daily_revenue(tx: DataFrame, key: str) -> DataFrame:
 
 
 def _with_calendar(daily: DataFrame, calendar: DataFrame, *cols: str) -> DataFrame:
-    cal = calendar.select(F.col("date_key").alias("transaction_date"), *cols)
-    return daily.join(cal, "transaction_date")
+    return join_calendar(daily, calendar, *cols)
 
 
 def top_products(
@@ -57,17 +69,16 @@ def top_products(
     n: int = 5,
 ) -> DataFrame:
     """Top n product names by revenue in one calendar year."""
-    daily = daily_revenue(tx, "product_id")
-    cal = calendar.filter(F.col("year") == year)
-    joined = _with_calendar(daily, cal).join(
-        products.select("product_id", "product_name"), "product_id"
+    joined = join_star_calendar(
+        daily_revenue(tx, "product_id"),
+        products.select("product_id", "product_name"),
+        "product_id",
+        filter_period(calendar, year),
     )
-    return (
-        joined.groupBy("product_name")
-        .agg(F.sum("rev").cast("double").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), F.asc("product_name"))
-        .limit(n)
+    totals = joined.groupBy("product_name").agg(
+        F.sum("rev").cast("double").alias("total_revenue")
     )
+    return top_k(totals, [F.desc("total_revenue"), F.asc("product_name")], n)
 
 
 def top_region_growth(
@@ -83,57 +94,51 @@ def top_region_growth(
     The quarter is selected before the comparison, so its first month has no
     predecessor; growth compares with the previous month present.
     """
-    daily = daily_revenue(tx, "distributor_id")
-    cal = calendar.filter((F.col("year") == year) & (F.col("quarter") == quarter))
     monthly = (
-        _with_calendar(daily, cal, "month")
-        .join(distributors.select("distributor_id", "region"), "distributor_id")
+        join_star_calendar(
+            daily_revenue(tx, "distributor_id"),
+            distributors.select("distributor_id", "region"),
+            "distributor_id",
+            filter_period(calendar, year, quarter),
+            "month",
+        )
         .groupBy("region", "month")
         .agg(F.sum("rev").cast("double").alias("revenue"))
     )
-    w = Window.partitionBy("region").orderBy("month")
-    growth = monthly.withColumn(
-        "growth", growth_pct("revenue", F.lag("revenue").over(w))
-    )
-    return (
-        growth.groupBy("region")
-        .agg(exact_mean("growth").alias("avg_growth_pct"))
-        .filter(F.col("avg_growth_pct").isNotNull())
-        .orderBy(F.desc("avg_growth_pct"), F.asc("region"))
-        .limit(n)
+    prev = previous_period("revenue", ["region"], ["month"])
+    growth = monthly.withColumn("growth", growth_pct("revenue", prev))
+    means = grouped_avg(growth, "region", "growth", "avg_growth_pct").filter(
+        F.col("avg_growth_pct").isNotNull()
     )
+    return top_k(means, [F.desc("avg_growth_pct"), F.asc("region")], n)
 
 
 def avg_target_achievement(targets: DataFrame, salespersons: DataFrame) -> DataFrame:
     """Unweighted mean of the targets sheet's achievement per salesperson name."""
-    return (
-        targets.select("salesperson_id", "achievement_pct")
-        .join(salespersons.select("salesperson_id", "salesperson_name"), "salesperson_id")
-        .groupBy("salesperson_name")
-        .agg(exact_mean("achievement_pct").alias("avg_achievement_pct"))
-        .orderBy(F.desc_nulls_last("avg_achievement_pct"), F.asc("salesperson_name"))
+    joined = join_dimension(
+        targets.select("salesperson_id", "achievement_pct"),
+        salespersons.select("salesperson_id", "salesperson_name"),
+        "salesperson_id",
     )
+    means = grouped_avg(joined, "salesperson_name", "achievement_pct", "avg_achievement_pct")
+    return means.orderBy(F.desc_nulls_last("avg_achievement_pct"), F.asc("salesperson_name"))
 
 
 def top_return_rate(tx: DataFrame, distributors: DataFrame, n: int = 1) -> DataFrame:
     """Distributor with the highest all-time share of returned rows."""
     totals = tx.groupBy("distributor_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if("is_returned").alias("returned"),
+        returned_rows().alias("returned"),
     )
-    return (
-        totals.join(distributors.select("distributor_id", "distributor_name"), "distributor_id")
-        .select(
-            "distributor_id",
-            "distributor_name",
-            pct_or("returned", "rows", None).alias("return_rate_pct"),
-        )
-        .orderBy(
-            F.desc("return_rate_pct"), F.asc("distributor_id"), F.asc("distributor_name")
-        )
-        .limit(n)
-        .select("distributor_name", "return_rate_pct")
+    rated = join_after_aggregate(
+        totals, distributors.select("distributor_id", "distributor_name"), "distributor_id"
+    ).select(
+        "distributor_id",
+        "distributor_name",
+        pct_or("returned", "rows", None).alias("return_rate_pct"),
     )
+    order = [F.desc("return_rate_pct"), F.asc("distributor_id"), F.asc("distributor_name")]
+    return top_k(rated, order, n).select("distributor_name", "return_rate_pct")
 
 
 def rolling_category_revenue(
@@ -141,23 +146,27 @@ def rolling_category_revenue(
 ) -> DataFrame:
     """Monthly revenue per category and its trailing sum over `periods` rows."""
     monthly = (
-        _with_calendar(daily_revenue(tx, "product_id"), calendar, "year", "month")
-        .join(products.select("product_id", "category"), "product_id")
+        join_star_calendar(
+            daily_revenue(tx, "product_id"),
+            products.select("product_id", "category"),
+            "product_id",
+            calendar,
+            "year",
+            "month",
+        )
         .groupBy("category", "year", "month")
         .agg(F.sum("rev").alias("rev"))
     )
-    w = (
-        Window.partitionBy("category")
-        .orderBy("year", "month")
-        .rowsBetween(-(periods - 1), 0)
-    )
-    return monthly.select(
+    out = monthly.select(
         "category",
         "year",
         "month",
         F.col("rev").cast("double").alias("revenue"),
-        F.sum("rev").over(w).cast("double").alias("rolling_3m_revenue"),
-    ).orderBy("category", "year", "month")
+        rolling_sum("rev", ["category"], ["year", "month"], periods)
+        .cast("double")
+        .alias("rolling_3m_revenue"),
+    )
+    return sort_ascending(out, ["category", "year", "month"])
 
 
 def region_monthly_revenue(tx: DataFrame, distributors: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.relational import not_future, required, sign_condition
 from salesmart.functions.measures import (
     achievement_backfill,
     as_date,
@@ -56,17 +57,17 @@ class Rule:
     high: int | None = None
 
     def passes(self, as_of: AsOf) -> Column:
-        c = F.col(self.column)
+        c = self.column
         if self.test == "not_null":
-            return c.isNotNull()
+            return required([c])
         if self.test == "positive":
-            return c > 0
+            return sign_condition(positive=[c])
         if self.test == "non_negative":
-            return c >= 0
+            return sign_condition(non_negative=[c])
         if self.test == "not_future":
-            return as_date(c) <= _as_of_col(as_of)
+            return not_future(c, _as_of_col(as_of))
         if self.test == "between":
-            return c.between(self.low, self.high)
+            return F.col(c).between(self.low, self.high)
         raise ValueError(f"unknown rule test {self.test!r}")
 
     def reason(self) -> Column:

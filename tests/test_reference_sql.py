@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck, rows_of
 
 from salesmart.operators import reference_sql, reference_sql_names
-from salesmart.plans import jobs
+from salesmart.plans import jobs, steps
 
 QUERIES = reference_sql_names()
 
@@ -18,7 +18,8 @@ ORDERED = {"distributor_summary_mart", "rolling_category_revenue", "top_products
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_reference_sql(spark, name, folder):
     source = data_dir(folder)
-    df = getattr(jobs, name)(spark, source)
+    job = getattr(jobs, name, None) or getattr(steps, name)
+    df = job(spark, source)
     con = duck(source)
     res = con.execute(reference_sql(name))
     cols = [d[0] for d in res.description]
