@@ -63,10 +63,10 @@ def star_schema(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
             staged["stg_salespersons"], "salesperson_id", "salesperson_key"
         ),
     }
-    cal = staged["stg_date"]
-    dims["dim_date"] = keyed_dimension(
-        cal.withColumn("date_key", F.col("date_key")), "date_key", "date_sk"
-    ).withColumn("date_sk", date_key("date_key"))
+    # Calendar days get a readable yyyymmdd key instead of a hash.
+    dims["dim_date"] = keyed_dimension(staged["stg_date"], "date_key", "date_sk").withColumn(
+        "date_sk", date_key("date_key")
+    )
 
     fact = staged["stg_transactions"].select(
         "transaction_id",

@@ -43,7 +43,6 @@ from salesmart.functions.relational import (
     sort_ascending,
     top_k,
 )
-from salesmart.operators.marts import sales_performance_mart
 from salesmart.operators.staging import DEFAULT_AS_OF, to_date
 
 
@@ -276,10 +275,6 @@ def target_gap_report(sales_performance: DataFrame) -> DataFrame:
     )
 
 
-def target_gap_from_staging(tx, salespersons, targets) -> DataFrame:
-    return target_gap_report(sales_performance_mart(tx, salespersons, targets))
-
-
 def product_return_rates(tx: DataFrame) -> DataFrame:
     """All-time return rate and returned revenue per product id."""
     returned = F.col("is_returned")

@@ -426,9 +426,9 @@ def keyed_star_schema(spark, source_dir) -> DataFrame:
         ("dim_distributor", ("distributor_id", "distributor_key")),
         ("dim_salesperson", ("salesperson_id", "salesperson_key")),
     ):
+        if not dimensions.key_collisions(star[name], *key).isEmpty():
+            raise RuntimeError(f"surrogate key collision in {name}; not published")
         wh.publish(star[name], "marts", name)
-        if not dimensions.key_collisions(wh.table("marts", name), *key).isEmpty():
-            raise RuntimeError(f"surrogate key collision in {name}")
     wh.publish(star["dim_date"], "marts", "dim_date")
     wh.publish(star["fact_sales"], "marts", "fact_sales")
     return wh.table("marts", "fact_sales")

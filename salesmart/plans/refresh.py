@@ -3,10 +3,11 @@
 Each step publishes one table through the warehouse (complete new version,
 then an atomic catalog switch), is retried up to twice, and is recorded in an
 append-only run manifest. Tables of one layer are independent, so they are
-published concurrently; layers run in order. A run that stops part-way -- a failed step or a lost driver --
-is resumed by starting it again with the same ``run_id``: steps already in
-the manifest are not redone, the rest are, and since every publish replaces a
-whole table, the end state equals one uninterrupted run. Later layers read
+published concurrently; layers run in order. A run that stops part-way -- a
+failed step or a lost Spark driver -- is resumed by starting it again with
+the same ``run_id``: steps already in the manifest are not redone, the rest
+are, and since every publish replaces a whole table, the end state equals one
+uninterrupted run. Later layers read
 the tables the earlier layers published, which also cuts the lineage between
 layers.
 """

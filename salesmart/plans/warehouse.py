@@ -16,7 +16,8 @@ idempotent. Superseded version folders are kept; retiring them is left to the
 operator's storage retention policy.
 
 The warehouse root comes from the session: ``salesmart.warehouse.dir`` if
-set, else a folder inside the cluster's shared ``spark.checkpoint.dir``.
+set, else a folder inside the cluster's shared ``spark.checkpoint.dir``,
+else the session's ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -48,12 +49,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
+    """Where published tables live.
+
+    In order: an explicit root, ``salesmart.warehouse.dir``, a folder in the
+    shared ``spark.checkpoint.dir``, and finally the session's own
+    ``spark.sql.warehouse.dir``.
+    """
     if root:
         return root.rstrip("/")
     conf = spark.conf.get("salesmart.warehouse.dir", None)
     if conf:
         return conf.rstrip("/")
-    return shared_dir(spark) + "/salesmart-warehouse"
+    try:
+        return shared_dir(spark) + "/salesmart-warehouse"
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/salesmart"
 
 
 def new_version() -> str:
