@@ -502,3 +502,93 @@ def dormant_distributors(
             ),
         )
     )
+
+
+def _one_row_per_id(dim: DataFrame, key: str, *attributes: str) -> DataFrame:
+    """A dimension reduced to one row per id: the least value of each attribute."""
+    return dim.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        *[F.min(a).alias(a) for a in attributes]
+    )
+
+
+def distributor_onboarding_cohorts(tx: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Revenue of each onboarding-quarter cohort by months since onboarding.
+
+    A distributor belongs to the quarter of its (earliest) onboarding date;
+    months_since_onboarding counts calendar months from the onboarding month
+    to the sales month (negative for sales booked before onboarding).
+    """
+    monthly = _monthly_by(tx, "distributor_id").withColumn("idx", month_index("year", "month"))
+    outlets = _one_row_per_id(distributors, "distributor_id", "onboarding_date")
+    joined = monthly.join(outlets, "distributor_id")
+    onboard = F.col("onboarding_date")
+    cohort = F.concat(F.year(onboard).cast("string"), F.lit("-Q"), F.quarter(onboard).cast("string"))
+    offset = F.col("idx") - month_index(F.year(onboard), F.month(onboard))
+    return (
+        joined.groupBy(cohort.alias("cohort_quarter"), offset.cast("bigint").alias("months_since_onboarding"))
+        .agg(
+            F.count(F.lit(1)).alias("active_distributors"),
+            F.sum("rev").cast("double").alias("revenue_ngn"),
+        )
+    )
+
+
+def salesperson_territory_mix(
+    tx: DataFrame, salespersons: DataFrame, distributors: DataFrame
+) -> DataFrame:
+    """How much of each salesperson's revenue is sold inside their own territory.
+
+    A sale is in territory when its distributor's region equals the
+    salesperson's region, out of territory when it differs, and unplaced when
+    the distributor or salesperson has no staged row.
+    """
+    pairs = tx.groupBy("salesperson_id", "distributor_id").agg(_dec_sum("revenue_ngn").alias("rev"))
+    outlets = _one_row_per_id(distributors, "distributor_id", "region")
+    people = _one_row_per_id(salespersons, "salesperson_id", "region").withColumnRenamed(
+        "region", "territory"
+    )
+    placed = pairs.join(outlets, "distributor_id", "left").join(people, "salesperson_id", "left")
+    known = F.col("region").isNotNull() & F.col("territory").isNotNull()
+    inside = known & (F.col("region") == F.col("territory"))
+    outside = known & (F.col("region") != F.col("territory"))
+    zero = F.lit(0).cast(MONEY)
+
+    def part(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("rev"))), zero).cast("double")
+
+    sums = placed.groupBy("salesperson_id").agg(
+        F.sum("rev").cast("double").alias("revenue_ngn"),
+        part(inside).alias("in_territory_ngn"),
+        part(outside).alias("out_of_territory_ngn"),
+        part(~known).alias("unplaced_ngn"),
+    )
+    return sums.withColumn(
+        "in_territory_pct", pct_or("in_territory_ngn", "revenue_ngn", None)
+    )
+
+
+def product_price_realisation(tx: DataFrame, products: DataFrame) -> DataFrame:
+    """Booked revenue per unit against the catalogue price, per product and month."""
+    monthly = tx.groupBy(
+        "product_id",
+        year_of("transaction_date").alias("year"),
+        month_of("transaction_date").alias("month"),
+    ).agg(
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        money_sum("revenue_ngn").alias("revenue_ngn"),
+    )
+    catalogue = _one_row_per_id(products, "product_id", "unit_price_ngn")
+    booked = F.when(F.col("quantity") > 0, F.col("revenue_ngn") / F.col("quantity"))
+    out = monthly.join(catalogue, "product_id").select(
+        "product_id",
+        "year",
+        "month",
+        "quantity",
+        "revenue_ngn",
+        booked.alias("booked_unit_price_ngn"),
+        F.col("unit_price_ngn").alias("catalogue_unit_price_ngn"),
+    )
+    return out.withColumn(
+        "realisation_pct",
+        pct_or("booked_unit_price_ngn", "catalogue_unit_price_ngn", None),
+    )

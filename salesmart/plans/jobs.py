@@ -531,3 +531,21 @@ def jdbc_roundtrip(spark, source_dir, url: str = jdbc.EMBEDDED_URL, properties=N
     return jdbc.roundtrip(
         spark, raw, url, "raw_transactions", "transaction_date", 8, props
     )
+
+
+# --- further reports -----------------------------------------------------------
+
+
+def distributor_onboarding_cohorts(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reports.distributor_onboarding_cohorts(i.tx, i.distributors)
+
+
+def salesperson_territory_mix(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reports.salesperson_territory_mix(i.tx, i.salespersons, i.distributors)
+
+
+def product_price_realisation(spark, source_dir) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return reports.product_price_realisation(i.tx, i.products)
