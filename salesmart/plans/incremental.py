@@ -2,16 +2,24 @@
 
 Only ids present in a delivery can change, appear or disappear, so only the
 sales months holding their old or new versions can change in the mart. The
-job recomputes those months from the merged transactions and keeps every
-other month's stored rows as they are; the result equals a full rebuild.
-Applied batch ids are logged, so delivering the same feed again is a no-op.
+refresh therefore:
+
+1. merges just the delivered ids (base rows and earlier deliveries semi-joined
+   to them) to find the months their versions lived in before and after;
+2. turns those months -- a set bounded by the calendar, not by the data --
+   into ``transaction_date`` range predicates, which reach the parquet scan;
+3. re-merges only the ids that have any version in those months, recomputes
+   the mart for those months, and keeps every other month's stored rows.
+
+The result equals a full rebuild. Applied batch ids are logged per source,
+so delivering the same feed again is a no-op.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import feed as feed_ops
@@ -28,6 +36,33 @@ def _mart(merged: DataFrame, distributors: DataFrame, as_of) -> DataFrame:
     return marts.distributor_summary_unsorted(staged, distributors)
 
 
+def _month_ranges(months: list[tuple[int, int]]) -> Column:
+    """transaction_date within any of the given (year, month) months."""
+    cond = None
+    for year, month in months:
+        start = dt.datetime(year, month, 1)
+        end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
+        c = (F.col("transaction_date") >= F.lit(start).cast("timestamp_ntz")) & (
+            F.col("transaction_date") < F.lit(end).cast("timestamp_ntz")
+        )
+        cond = c if cond is None else cond | c
+    return cond
+
+
+def _candidates(base: DataFrame, deliveries: DataFrame) -> DataFrame:
+    cols = feed_ops.TRANSACTION_COLUMNS
+    return base.select(*cols, F.lit(None).cast("timestamp_ntz").alias("delivered_at")).unionByName(
+        deliveries.select(*cols, "delivered_at")
+    )
+
+
+def _months_of(merged: DataFrame) -> DataFrame:
+    return merged.filter(F.col("transaction_date").isNotNull()).select(
+        F.year("transaction_date").cast("bigint").alias("year"),
+        F.month("transaction_date").cast("bigint").alias("month"),
+    )
+
+
 def incremental_marts_refresh(
     spark: SparkSession,
     base: DataFrame,
@@ -42,16 +77,15 @@ def incremental_marts_refresh(
     stored mart from another source is rebuilt in full first.
     """
     wh = Warehouse(spark)
+    empty_log = spark.createDataFrame([], "source string, batch_id string, applied_at timestamp_ntz")
     applied = (
-        wh.table(*APPLIED).filter(F.col("source") == source)
-        if wh.exists(*APPLIED)
-        else None
+        wh.table(*APPLIED).filter(F.col("source") == source) if wh.exists(*APPLIED) else None
     )
-    if applied is None or not wh.exists(*MART):
+    if applied is None or applied.isEmpty() or not wh.exists(*MART):
         before, _ = feed_ops.merge_latest(base, feed.limit(0))
         wh.publish(_mart(before, distributors, as_of), *MART)
         prior = feed.limit(0)
-        log = spark.createDataFrame([], "source string, batch_id string, applied_at timestamp_ntz")
+        log = wh.table(*APPLIED) if wh.exists(*APPLIED) else empty_log
     else:
         prior = feed.join(applied.select("batch_id"), "batch_id", "left_semi")
         log = wh.table(*APPLIED)
@@ -60,21 +94,35 @@ def incremental_marts_refresh(
     if pending.isEmpty():
         return wh.table(*MART).orderBy(*marts.distributor_summary_order())
 
-    before, _ = feed_ops.merge_latest(base, prior)
-    after, _ = feed_ops.merge_latest(base, prior.unionByName(pending))
-    months = feed_ops.touched_months(before, after, pending)
-
-    stored = wh.table(*MART)
-    kept = stored.join(months, ["year", "month"], "left_anti")
-    changed_rows = after.withColumn("year", F.year("transaction_date").cast("bigint")).withColumn(
-        "month", F.month("transaction_date").cast("bigint")
-    ).join(months, ["year", "month"], "left_semi").drop("year", "month")
-    recomputed = _mart(changed_rows, distributors, as_of)
-    wh.publish(kept.unionByName(recomputed), *MART)
-
-    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    # 1. Months the delivered ids occupy before and after this delivery.
+    ids = pending.filter(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    base_ids = base.join(ids, "transaction_id", "left_semi")
+    prior_ids = prior.join(ids, "transaction_id", "left_semi")
+    before, _ = feed_ops.merge_latest(base_ids, prior_ids)
+    after, _ = feed_ops.merge_latest(base_ids, prior_ids.unionByName(pending))
+    touched = _months_of(before).unionByName(_months_of(after)).distinct()
+    months = [(r.year, r.month) for r in touched.collect()]
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     new_log = pending.select(F.lit(source).alias("source"), "batch_id").distinct().select(
         "source", "batch_id", now.alias("applied_at")
     )
+    if not months:
+        wh.publish(log.unionByName(new_log), *APPLIED)
+        return wh.table(*MART).orderBy(*marts.distributor_summary_order())
+
+    # 2-3. Re-merge only ids with a version in those months.
+    everything = prior.unionByName(pending)
+    in_months = _month_ranges(months)
+    candidate_ids = (
+        _candidates(base, everything).filter(in_months).select("transaction_id").distinct()
+    )
+    merged, _ = feed_ops.merge_latest(
+        base.join(candidate_ids, "transaction_id", "left_semi"),
+        everything.join(candidate_ids, "transaction_id", "left_semi"),
+    )
+    recomputed = _mart(merged.filter(in_months), distributors, as_of)
+    month_keys = spark.createDataFrame(months, "year bigint, month bigint")
+    kept = wh.table(*MART).join(month_keys, ["year", "month"], "left_anti")
+    wh.publish(kept.unionByName(recomputed), *MART)
     wh.publish(log.unionByName(new_log), *APPLIED)
     return wh.table(*MART).orderBy(*marts.distributor_summary_order())
