@@ -62,9 +62,7 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.12g}")
+        return "nan" if math.isnan(v) else v
     return v
 
 
