@@ -483,12 +483,15 @@ def warehouse_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 # --- streams over the feed ---------------------------------------------------
 
 FEED_AS_OF = dt.date(2026, 1, 31)
+# Bumped whenever a stream's state layout changes, so a new layout starts
+# from fresh checkpoints instead of failing on old state.
+STREAM_LAYOUT = "v1"
 
 
 def _stream_dir(spark, name: str, source: str) -> str:
     """Sink and checkpoint folder of one stream over one source."""
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{Warehouse(spark).root}/streams/{name}/{digest}"
+    return f"{Warehouse(spark).root}/streams/{name}/{STREAM_LAYOUT}/{digest}"
 
 
 def _feed_source(source_dir: str) -> str:
