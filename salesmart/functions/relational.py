@@ -186,3 +186,35 @@ def sort_ascending(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows by `order`; callers add a tie-break key to make it total."""
     return df.orderBy(*order).limit(k)
+
+
+def totals_with_distinct(
+    df: DataFrame,
+    keys: Sequence,
+    measures: Sequence[Column],
+    distinct_column: str = "transaction_id",
+    name: str = "total_transactions",
+) -> DataFrame:
+    """Grouped measures plus an exact distinct count, as two narrow aggregates.
+
+    Computing both in one aggregate makes Spark shuffle every measure's
+    partial buffer keyed by (group, id). Here the measures combine map-side
+    into one small row per group, and the distinct count shuffles only the
+    grouping keys and the id; the two small results are then joined.
+    """
+    grouped = df.groupBy(*keys)
+    sums = grouped.agg(*measures)
+    key_names = sums.columns[: len(keys)]
+    ids = (
+        df.select(*keys, distinct_column)
+        .filter(F.col(distinct_column).isNotNull())
+        .distinct()
+        .groupBy(*key_names)
+        .agg(F.count(F.lit(1)).alias(name))
+    )
+    joined = sums.join(ids, [sums[k].eqNullSafe(ids[k]) for k in key_names], "left")
+    return joined.select(
+        *[sums[k] for k in key_names],
+        *[sums[c] for c in sums.columns[len(key_names):]],
+        F.coalesce(ids[name], F.lit(0)).alias(name),
+    )

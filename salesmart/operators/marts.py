@@ -24,10 +24,10 @@ from salesmart.functions.measures import (
     year_of,
 )
 from salesmart.functions.relational import (
-    distinct_count,
     left_join_dimension,
     left_join_targets,
     returned_rows,
+    totals_with_distinct,
 )
 
 
@@ -39,17 +39,22 @@ def monthly_totals(
     profit: str,
 ) -> DataFrame:
     """Sums, distinct transactions and returned rows per key and sales month."""
-    return tx.groupBy(
-        key,
-        year_of("transaction_date").alias("year"),
-        month_of("transaction_date").alias("month"),
-    ).agg(
-        money_sum("revenue_ngn").alias(revenue),
-        F.sum("quantity").cast("bigint").alias(quantity),
-        money_sum("gross_profit_ngn").alias(profit),
-        distinct_count("transaction_id").alias("total_transactions"),
-        returned_rows("is_returned").alias("total_returns"),
+    totals = totals_with_distinct(
+        tx,
+        [
+            key,
+            year_of("transaction_date").alias("year"),
+            month_of("transaction_date").alias("month"),
+        ],
+        [
+            money_sum("revenue_ngn").alias(revenue),
+            F.sum("quantity").cast("bigint").alias(quantity),
+            money_sum("gross_profit_ngn").alias(profit),
+            returned_rows("is_returned").alias("total_returns"),
+        ],
     )
+    return totals.select(key, "year", "month", revenue, quantity, profit,
+                         "total_transactions", "total_returns")
 
 
 SALES_PERFORMANCE_COLUMNS = [

@@ -42,6 +42,7 @@ from salesmart.functions.relational import (
     rolling_sum,
     sort_ascending,
     top_k,
+    totals_with_distinct,
 )
 from salesmart.operators.staging import DEFAULT_AS_OF, to_date
 
@@ -178,15 +179,22 @@ def region_monthly_revenue(tx: DataFrame, distributors: DataFrame) -> DataFrame:
         "gross_profit_ngn",
         "is_returned",
     ).join(distributors.select("distributor_id", "region"), "distributor_id", "left")
-    return joined.groupBy(
-        "region",
-        year_of("transaction_date").alias("year"),
-        month_of("transaction_date").alias("month"),
-    ).agg(
-        money_sum("revenue_ngn").alias("revenue_ngn"),
-        money_sum("gross_profit_ngn").alias("gross_profit_ngn"),
-        F.count_distinct("transaction_id").alias("transactions"),
-        F.count_if("is_returned").cast("bigint").alias("returns"),
+    totals = totals_with_distinct(
+        joined,
+        [
+            "region",
+            year_of("transaction_date").alias("year"),
+            month_of("transaction_date").alias("month"),
+        ],
+        [
+            money_sum("revenue_ngn").alias("revenue_ngn"),
+            money_sum("gross_profit_ngn").alias("gross_profit_ngn"),
+            returned_rows().alias("returns"),
+        ],
+        name="transactions",
+    )
+    return totals.select(
+        "region", "year", "month", "revenue_ngn", "gross_profit_ngn", "transactions", "returns"
     )
 
 
