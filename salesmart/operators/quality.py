@@ -10,10 +10,11 @@ The 38 declared rules are data (``RULES``). Four kinds exist:
   parent row.
 
 The report is one Spark plan: every table's not-null and accepted-value
-rules share a single aggregate over that table, unique rules are a
-``groupBy``/``count`` each, and relationship rules anti-join pre-counted child
-keys against the distinct parent keys, so no check materialises its
-violating rows just to count them.
+rules share a single aggregate over that table, and its unique and
+relationship rules share one GROUPING SETS aggregate counting rows per key
+value (relationship rules then anti-join those counts against the distinct
+parent keys), so each table is scanned twice at most and no check
+materialises its violating rows just to count them.
 """
 
 from __future__ import annotations
@@ -235,6 +236,31 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 REPORT_COLUMNS = ["model", "column_name", "check_name", "failures", "passed"]
 
 
+def key_counts(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per non-NULL value of each listed column, from one scan.
+
+    One GROUPING SETS aggregate serves every unique and relationship rule of a
+    table: rows are counted per (column, value) with map-side combining, and
+    the result is tagged with the column it belongs to. Values become text so
+    the sets share one schema.
+    """
+    columns = list(dict.fromkeys(columns))
+    grouped = table.groupingSets([[c] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    # grouping_id sets a bit for every column that is not grouped; the grouped
+    # column is the one whose bit is clear.
+    width = len(columns)
+    tagged = None
+    for i, c in enumerate(columns):
+        gid = (1 << width) - 1 - (1 << (width - 1 - i))
+        part = grouped.filter((F.col("gid") == gid) & F.col(c).isNotNull()).select(
+            F.lit(c).alias("key_column"), F.col(c).cast("string").alias("key_value"), "n"
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged
+
+
 def quality_report(tables: dict[str, DataFrame], models=None) -> DataFrame:
     """One row per rule: model, column_name, check_name, failures, passed."""
     rules = _select(RULES, models)
@@ -264,28 +290,35 @@ def quality_report(tables: dict[str, DataFrame], models=None) -> DataFrame:
                 .select("model", "c.*")
             )
 
-    for r in rules:
-        if r.kind == "unique":
-            counted = (
-                tables[r.model]
-                .filter(F.col(r.column).isNotNull())
-                .groupBy(r.column)
-                .count()
-                .filter(F.col("count") > 1)
-            )
-        elif r.kind == "relationships":
-            counted = _orphan_keys(tables, r).select(F.col("n").alias("count"))
-        else:
+    for model in dict.fromkeys(r.model for r in rules):
+        keyed = [r for r in rules if r.model == model and r.kind in ("unique", "relationships")]
+        if not keyed:
             continue
-        agg = F.sum("count") if r.kind == "relationships" else F.count(F.lit(1))
-        parts.append(
-            counted.agg(F.coalesce(agg, F.lit(0)).cast("bigint").alias("failures")).select(
-                F.lit(r.model).alias("model"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.kind).alias("check_name"),
-                "failures",
+        counts = key_counts(tables[model], [r.column for r in keyed])
+        for r in keyed:
+            values = counts.filter(F.col("key_column") == r.column).select(
+                F.col("key_value"), F.col("n")
+            )
+            if r.kind == "unique":
+                failures = values.filter(F.col("n") > 1).agg(F.count(F.lit(1)).alias("f"))
+            else:
+                parent_model, parent_col = r.parent
+                parents = (
+                    tables[parent_model]
+                    .select(F.col(parent_col).cast("string").alias("key_value"))
+                    .distinct()
+                )
+                failures = values.join(parents, "key_value", "left_anti").agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("f")
+                )
+            parts.append(
+                failures.select(
+                    F.lit(r.model).alias("model"),
+                    F.lit(r.column).alias("column_name"),
+                    F.lit(r.kind).alias("check_name"),
+                    F.col("f").cast("bigint").alias("failures"),
+                )
             )
-        )
 
     report = _union(parts)
     rank = F.create_map(
