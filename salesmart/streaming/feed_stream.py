@@ -6,9 +6,12 @@ independent of how the feed was cut into micro-batches and survives stops
 and restarts:
 
 * appends go to Spark's file sink, whose commit log makes them exactly once;
-* running state (latest versions, running totals) is kept by a
-  ``foreachBatch`` sink in epoch-versioned folders (``EpochState``), merged
-  idempotently, so a replayed micro-batch is never counted twice;
+* the latest version of each transaction is kept per id in Spark's state
+  store (``applyInPandasWithState``); only ids that arrive are touched, and
+  their new status is appended to an epoch-committed change log;
+* running totals are kept by a ``foreachBatch`` sink in epoch-versioned
+  folders (``EpochState``), merged idempotently, so a replayed micro-batch is
+  never counted twice;
 * redelivered rows are dropped by Spark's streaming de-duplication keyed on
   every feed column. No watermark bounds that state: deliveries can arrive
   far out of order, and a watermark would silently drop a late first copy.
@@ -23,12 +26,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmart.functions.measures import MONEY, as_date, month_of, year_of
 from salesmart.operators.feed import FEED_COLUMNS
 from salesmart.operators.staging import kept_flag, transaction_columns
 from salesmart.sources.raw import FEED_SCHEMA
-from salesmart.streaming.state import EpochState
+from salesmart.streaming.state import EpochLog, EpochState
 
 def exact_path_glob(path: str) -> str:
     """A glob matching exactly `path`, so a single file can feed a file stream."""
@@ -104,21 +108,58 @@ def run_feed_ingest(spark: SparkSession, source: str, out_dir: str, **options) -
 # --- stream_upsert_latest --------------------------------------------------
 
 FEED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+CHANGE_SCHEMA = "transaction_id string, payload string, n_versions bigint"
+VERSION_STATE = "latest_us bigint, versions string"
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
-def merge_latest_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per id, the distinct rows at its latest delivery; only batch ids change."""
-    ids = batch.select("transaction_id").distinct()
-    untouched = current.join(ids, "transaction_id", "left_anti")
-    touched = current.join(ids, "transaction_id", "left_semi").unionByName(batch)
-    latest = F.max("delivered_at").over(Window.partitionBy("transaction_id"))
-    newest = (
-        touched.withColumn("_latest", latest)
-        .filter(F.col("delivered_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(FEED_COLUMNS)
-    )
-    return untouched.unionByName(newest)
+def version_payload() -> Column:
+    """The 18 feed columns as canonical JSON text: equal rows give equal text.
+
+    Doubles get +0.0 so that -0.0 and 0.0 (equal values) print alike.
+    """
+    cols = [
+        (F.col(f.name) + F.lit(0.0)).alias(f.name)
+        if f.dataType.simpleString() == "double"
+        else F.col(f.name)
+        for f in FEED_SCHEMA.fields
+    ]
+    return F.to_json(F.struct(*cols), JSON_OPTIONS)
+
+
+def _latest_versions_step(key, batches, state):
+    """Per transaction id: keep the latest delivery's distinct versions.
+
+    The state holds the latest delivery time and the versions seen at it.
+    When they change, every current version is emitted with their count, so
+    the newest emission per id describes it completely.
+    """
+    import json
+
+    import pandas as pd
+
+    latest, versions = None, set()
+    if state.exists:
+        latest, stored = state.get
+        versions = set(json.loads(stored))
+    changed = False
+    for batch in batches:
+        for stamp, payload in zip(batch["stamp"], batch["payload"]):
+            stamp = int(stamp)
+            if latest is None or stamp > latest:
+                latest, versions, changed = stamp, {payload}, True
+            elif stamp == latest and payload not in versions:
+                versions.add(payload)
+                changed = True
+    if changed:
+        ordered = sorted(versions)
+        state.update((latest, json.dumps(ordered)))
+        yield pd.DataFrame(
+            {"transaction_id": key[0], "payload": ordered, "n_versions": len(ordered)}
+        )
 
 
 def upsert_latest(
@@ -128,28 +169,45 @@ def upsert_latest(
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    state = EpochState(spark, f"{out_dir}/latest_versions")
+    """Keep each id's latest delivered versions in Spark's state store.
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch.filter(F.col("transaction_id").isNotNull()).select(*FEED_COLUMNS)
-        current = state.read(FEED_DDL, before_epoch=epoch)
-        state.write(merge_latest_versions(current, rows), epoch)
-
-    return _start(
-        read_feed_stream(spark, source, max_files_per_trigger),
-        f"{out_dir}/_checkpoints/latest_versions",
-        once,
-        foreach_batch=apply,
+    Work per micro-batch grows with the micro-batch, not with the table: the
+    stateful operator touches only the ids that arrive, and only their new
+    status is appended to the change log.
+    """
+    rows = (
+        read_feed_stream(spark, source, max_files_per_trigger)
+        .filter(F.col("transaction_id").isNotNull())
+        .select(
+            "transaction_id",
+            F.unix_micros(F.col("delivered_at").cast("timestamp")).alias("stamp"),
+            version_payload().alias("payload"),
+        )
+    )
+    changes = rows.groupBy("transaction_id").applyInPandasWithState(
+        _latest_versions_step,
+        CHANGE_SCHEMA,
+        VERSION_STATE,
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    log = EpochLog(spark, f"{out_dir}/latest_changes")
+    writer = (
+        changes.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/latest_versions")
+        .foreachBatch(lambda batch, epoch: log.write(batch, epoch))
     )
+    return (writer.trigger(availableNow=True) if once else writer).start()
 
 
 def current_latest(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(table, quarantine): ids with one latest version, and conflicting ones."""
-    versions = EpochState(spark, f"{out_dir}/latest_versions").read(FEED_DDL)
-    n = F.count(F.lit(1)).over(Window.partitionBy("transaction_id"))
-    counted = versions.withColumn("_n", n)
-    table = counted.filter(F.col("_n") == 1).drop("_n")
-    quarantine = counted.filter(F.col("_n") > 1).drop("_n")
+    """(table, quarantine): the newest status of every id from the change log."""
+    changes = EpochLog(spark, f"{out_dir}/latest_changes").read(CHANGE_SCHEMA)
+    newest = F.max("epoch").over(Window.partitionBy("transaction_id"))
+    current = changes.withColumn("_newest", newest).filter(F.col("epoch") == F.col("_newest"))
+    rows = F.from_json("payload", FEED_SCHEMA, JSON_OPTIONS)
+    table = current.filter(F.col("n_versions") == 1).select(rows.alias("r")).select("r.*")
+    quarantine = current.filter(F.col("n_versions") > 1).select(rows.alias("r")).select("r.*")
     return table, quarantine
 
 

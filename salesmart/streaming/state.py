@@ -54,3 +54,35 @@ class EpochState:
         self.spark.createDataFrame([(epoch, path)], "epoch bigint, path string").coalesce(
             1
         ).write.mode("errorifexists").parquet(f"{self.root}/commits/{attempt}")
+
+
+class EpochLog:
+    """Append-only, epoch-committed change log written by a foreachBatch sink.
+
+    Each micro-batch's rows go to a folder of their own, then a commit record
+    names it. A replayed epoch writes a second folder; readers take exactly
+    one committed folder per epoch, so every epoch counts once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._state = EpochState(spark, root)
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        self._state.write(df, epoch)
+
+    def read(self, schema: str) -> DataFrame:
+        """All committed epochs' rows, with their epoch number."""
+        commits = self._state._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], f"{schema}, epoch bigint")
+        chosen = commits.groupBy("epoch").agg(F.max("path").alias("path")).collect()
+        parts = [
+            self.spark.read.schema(schema).parquet(r.path).withColumn("epoch", F.lit(r.epoch))
+            for r in chosen
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out

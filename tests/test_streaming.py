@@ -69,16 +69,23 @@ def test_stream_survives_cuts_and_restart(spark, scratch, split_feed, name):
     assert_same_rows(rows_of(result), _expected(name))
 
 
-def test_replayed_epoch_is_not_counted_twice(spark, scratch, split_feed):
-    landing = f"{scratch}/landing_replay"
-    out = f"{scratch}/stream_replay"
+@pytest.mark.parametrize(
+    "name, checkpoint",
+    [
+        ("stream_distributor_month_revenue", "distributor_month_revenue"),
+        ("stream_upsert_latest", "latest_versions"),
+    ],
+)
+def test_replayed_epoch_is_not_counted_twice(spark, scratch, split_feed, name, checkpoint):
+    landing = f"{scratch}/landing_replay_{checkpoint}"
+    out = f"{scratch}/stream_replay_{checkpoint}"
     _land(split_feed, landing)
-    run = RUNS["stream_distributor_month_revenue"]
+    run = RUNS[name]
     first = rows_of(run(spark, landing, out))
     # Forget the stream's record of finishing its last micro-batch, as a
     # driver lost after the sink wrote but before the commit would.
     commits = sorted(
-        glob.glob(f"{out}/_checkpoints/distributor_month_revenue/commits/[0-9]*"),
+        glob.glob(f"{out}/_checkpoints/{checkpoint}/commits/[0-9]*"),
         key=lambda p: int(os.path.basename(p)),
     )
     last = commits[-1]
