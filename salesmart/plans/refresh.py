@@ -159,6 +159,10 @@ class WarehouseRefresh:
             return [(layer, name, futures[name].result()) for name in builders]
 
     def run(self, fail_on_checks: bool = False) -> DataFrame:
+        # An empty entry marks the run's start and keeps the manifest readable.
+        self.spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1).write.parquet(
+            f"{self._manifest_dir()}/{self.run_id}-start-{new_version()}"
+        )
         done = self._done()
         counts = self._layer(
             done,

@@ -192,6 +192,7 @@ def upsert_latest(
         GroupStateTimeout.NoTimeout,
     )
     log = EpochLog(spark, f"{out_dir}/latest_changes")
+    log.ensure()
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/latest_versions")
@@ -236,6 +237,7 @@ def _totals_stream(
     once: bool,
 ):
     state = EpochState(spark, f"{out_dir}/{name}")
+    state.ensure()
 
     def apply(batch: DataFrame, epoch: int) -> None:
         current = state.read(schema, before_epoch=epoch)
@@ -288,6 +290,8 @@ def daily_revenue_watermark(
     )
     totals = EpochState(spark, f"{out_dir}/daily_revenue")
     closed = EpochState(spark, f"{out_dir}/closed_days")
+    totals.ensure()
+    closed.ensure()
 
     def apply(batch: DataFrame, epoch: int) -> None:
         current = totals.read(DAILY_SCHEMA, before_epoch=epoch)

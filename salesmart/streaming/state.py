@@ -23,6 +23,13 @@ class EpochState:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def ensure(self) -> None:
+        """Write an empty commit record, so reading never meets a missing folder."""
+        marker = f"{self.root}/commits/start-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([], "epoch bigint, path string").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(marker)
+
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("epoch bigint, path string").parquet(
@@ -69,6 +76,9 @@ class EpochLog:
         self.root = root.rstrip("/")
         self._state = EpochState(spark, root)
 
+    def ensure(self) -> None:
+        self._state.ensure()
+
     def write(self, df: DataFrame, epoch: int) -> None:
         self._state.write(df, epoch)
 
@@ -78,6 +88,8 @@ class EpochLog:
         if commits is None:
             return self.spark.createDataFrame([], f"{schema}, epoch bigint")
         chosen = commits.groupBy("epoch").agg(F.max("path").alias("path")).collect()
+        if not chosen:
+            return self.spark.createDataFrame([], f"{schema}, epoch bigint")
         parts = [
             self.spark.read.schema(schema).parquet(r.path).withColumn("epoch", F.lit(r.epoch))
             for r in chosen
