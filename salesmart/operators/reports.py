@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import (
     MONEY,
-    exact_mean,
     growth_pct,
     money_sum,
     month_index,
