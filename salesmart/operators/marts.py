@@ -140,6 +140,7 @@ DISTRIBUTOR_SUMMARY_COLUMNS = [
     "gross_profit_margin_pct",
 ]
 
+
 def distributor_summary_order() -> list:
     """Newest month first, then the biggest revenue."""
     return [F.desc("year"), F.desc("month"), F.desc("total_revenue_ngn")]

@@ -18,6 +18,7 @@ from salesmart.plans.jobs import Inputs
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.raw import read_table
 
+
 def _ym() -> list:
     """Sales year and month of transaction_date, as grouping keys."""
     return [m.year_of("transaction_date").alias("year"), m.month_of("transaction_date").alias("month")]

@@ -34,6 +34,7 @@ from salesmart.operators.staging import kept_flag, transaction_columns
 from salesmart.sources.raw import FEED_SCHEMA
 from salesmart.streaming.state import EpochLog, EpochState
 
+
 def exact_path_glob(path: str) -> str:
     """A glob matching exactly `path`, so a single file can feed a file stream."""
     return f"{path[:-1]}[{path[-1]}]"
