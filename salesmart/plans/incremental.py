@@ -9,7 +9,10 @@ refresh therefore:
 2. turns those months -- a set bounded by the calendar, not by the data --
    into ``transaction_date`` range predicates, which reach the parquet scan;
 3. re-merges only the ids that have any version in those months, recomputes
-   the mart for those months, and keeps every other month's stored rows.
+   the mart for those months and overwrites just their partitions of the
+   stored mart (partitioned by year and month); other months keep their
+   files. Should a touched month lose all its rows, a complete new version is
+   published instead, since a partition overwrite cannot express "empty".
 
 The result equals a full rebuild. Applied batch ids are logged per source,
 so delivering the same feed again is a no-op.
@@ -28,6 +31,7 @@ from salesmart.operators.staging import DEFAULT_AS_OF
 from salesmart.plans.warehouse import Warehouse
 
 MART = ("marts", "distributor_summary_incremental")
+PARTITIONS = ["year", "month"]
 APPLIED = ("marts", "applied_deliveries")
 
 
@@ -36,6 +40,11 @@ def _mart(merged: DataFrame, distributors: DataFrame, as_of) -> DataFrame:
     return marts.distributor_summary_unsorted(staged, distributors)
 
 
+def _stored(wh: Warehouse) -> DataFrame:
+    """The stored mart in its published column order (partition columns move last on disk)."""
+    return wh.table(*MART).select(*marts.DISTRIBUTOR_SUMMARY_COLUMNS)
+
+
 def _month_ranges(months: list[tuple[int, int]]) -> Column:
     """transaction_date within any of the given (year, month) months."""
     cond = None
@@ -83,7 +92,7 @@ def incremental_marts_refresh(
     )
     if applied is None or applied.isEmpty() or not wh.exists(*MART):
         before, _ = feed_ops.merge_latest(base, feed.limit(0))
-        wh.publish(_mart(before, distributors, as_of), *MART)
+        wh.publish(_mart(before, distributors, as_of), *MART, partition_by=PARTITIONS)
         prior = feed.limit(0)
         log = wh.table(*APPLIED) if wh.exists(*APPLIED) else empty_log
     else:
@@ -92,7 +101,7 @@ def incremental_marts_refresh(
 
     pending = feed.join(prior.select("batch_id").distinct(), "batch_id", "left_anti")
     if pending.isEmpty():
-        return wh.table(*MART).orderBy(*marts.distributor_summary_order())
+        return _stored(wh).orderBy(*marts.distributor_summary_order())
 
     # 1. Months the delivered ids occupy before and after this delivery.
     ids = pending.filter(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
@@ -108,7 +117,7 @@ def incremental_marts_refresh(
     )
     if not months:
         wh.publish(log.unionByName(new_log), *APPLIED)
-        return wh.table(*MART).orderBy(*marts.distributor_summary_order())
+        return _stored(wh).orderBy(*marts.distributor_summary_order())
 
     # 2-3. Re-merge only ids with a version in those months.
     everything = prior.unionByName(pending)
@@ -121,8 +130,14 @@ def incremental_marts_refresh(
         everything.join(candidate_ids, "transaction_id", "left_semi"),
     )
     recomputed = _mart(merged.filter(in_months), distributors, as_of)
-    month_keys = spark.createDataFrame(months, "year bigint, month bigint")
-    kept = wh.table(*MART).join(month_keys, ["year", "month"], "left_anti")
-    wh.publish(kept.unionByName(recomputed), *MART)
+    written = [(r.year, r.month) for r in recomputed.select("year", "month").distinct().collect()]
+    if set(written) == set(months):
+        # Every touched month still has rows: rewrite just those partitions.
+        wh.replace_partitions(recomputed, *MART, PARTITIONS)
+    else:
+        # A touched month lost all its rows; publish a complete new version.
+        month_keys = spark.createDataFrame(months, "year bigint, month bigint")
+        kept = _stored(wh).join(month_keys, ["year", "month"], "left_anti")
+        wh.publish(kept.unionByName(recomputed), *MART, partition_by=PARTITIONS)
     wh.publish(log.unionByName(new_log), *APPLIED)
-    return wh.table(*MART).orderBy(*marts.distributor_summary_order())
+    return _stored(wh).orderBy(*marts.distributor_summary_order())

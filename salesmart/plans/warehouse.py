@@ -112,12 +112,22 @@ class Warehouse:
         qualified = f"{layer}.{name}"
         if self.exists(layer, name):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        elif partitioned:
+            # Partitions are found by listing the table's folder, not kept in
+            # the catalog: a catalog entry would outlive its folder when a new
+            # version drops a partition, and keep serving the old files.
+            key = "spark.sql.hive.manageFilesourcePartitions"
+            previous = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, "false")
+            try:
+                self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+            finally:
+                if previous is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, previous)
         else:
-            self.spark.sql(
-                f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'"
-            )
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def publish(
@@ -142,6 +152,26 @@ class Warehouse:
         self.point(layer, name, location, partitioned=bool(partition_by))
         return int(obs.get["rows"])
 
+    def location(self, layer: str, name: str) -> str:
+        """The folder the catalog table currently reads."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def replace_partitions(
+        self, df: DataFrame, layer: str, name: str, partition_by: list[str]
+    ) -> None:
+        """Overwrite, in place, the partitions of a published table present in `df`.
+
+        Dynamic partition overwrite: every other partition keeps its files.
+        """
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.location(layer, name))
+        )
+        self.spark.sql(f"REFRESH TABLE {layer}.{name}")
+
     def overwrite_partitions(
         self, df: DataFrame, layer: str, name: str, partition_by: list[str]
     ) -> None:

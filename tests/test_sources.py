@@ -147,3 +147,22 @@ def test_failed_build_keeps_previous_version(spark):
     assert sorted(r.id for r in wh.table("staging", "publish_probe").collect()) == [0, 1, 2]
     assert wh.publish(spark.range(4), "staging", "publish_probe") == 4
     assert wh.table("staging", "publish_probe").count() == 4
+
+
+def test_partitioned_republish_forgets_vanished_partitions(spark):
+    wh = Warehouse(spark)
+    first = spark.range(6).withColumn("month", F.col("id") % 3)
+    wh.publish(first, "marts", "partition_probe", partition_by=["month"])
+    second = spark.range(10, 13).withColumn("month", F.col("id") % 2)
+    wh.publish(second, "marts", "partition_probe", partition_by=["month"])
+    assert sorted(r.id for r in wh.table("marts", "partition_probe").collect()) == [10, 11, 12]
+
+
+def test_replace_partitions_keeps_the_others(spark):
+    wh = Warehouse(spark)
+    base = spark.range(6).withColumn("month", F.col("id") % 2)
+    wh.publish(base, "marts", "replace_probe", partition_by=["month"])
+    patch = spark.range(100, 102).withColumn("month", F.lit(1).cast("long"))
+    wh.replace_partitions(patch, "marts", "replace_probe", ["month"])
+    got = sorted((r.month, r.id) for r in wh.table("marts", "replace_probe").collect())
+    assert got == [(0, 0), (0, 2), (0, 4), (1, 100), (1, 101)]
