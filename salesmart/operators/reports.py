@@ -599,3 +599,65 @@ def product_price_realisation(tx: DataFrame, products: DataFrame) -> DataFrame:
         "realisation_pct",
         pct_or("booked_unit_price_ngn", "catalogue_unit_price_ngn", None),
     )
+
+
+def distributor_churn_report(
+    tx: DataFrame,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    min_active_months: int = 3,
+    min_quiet_months: int = 2,
+) -> DataFrame:
+    """Distributors that sold for a while and then stopped.
+
+    A distributor churned when it has at least `min_active_months` months
+    with sales and none in the last `min_quiet_months` calendar months up to
+    and including the run date's month; quiet_months counts the months since
+    its last sale. The lost run-rate is the mean revenue of its last three
+    active months. 'Unknown' is not a distributor and is left out.
+    """
+    run = to_date(as_of)
+    run_idx = run.year * 12 + run.month - 1
+    monthly = (
+        _monthly_by(tx.filter(F.col("distributor_id") != "Unknown"), "distributor_id")
+        .withColumn("idx", month_index("year", "month"))
+    )
+    recent = F.row_number().over(Window.partitionBy("distributor_id").orderBy(F.desc("idx")))
+    ranked = monthly.withColumn("recent", recent)
+    summary = ranked.groupBy("distributor_id").agg(
+        F.count(F.lit(1)).alias("active_months"),
+        F.min("idx").alias("first_idx"),
+        F.max("idx").alias("last_idx"),
+        F.sum(F.when(F.col("recent") <= 3, F.col("rev"))).alias("last3"),
+        F.count(F.when(F.col("recent") <= 3, F.lit(1))).alias("n3"),
+    )
+    quiet = (F.lit(run_idx) - F.col("last_idx")).cast("bigint")
+    return summary.filter(
+        (F.col("active_months") >= min_active_months) & (quiet >= min_quiet_months)
+    ).select(
+        "distributor_id",
+        F.col("active_months").cast("bigint").alias("active_months"),
+        F.floor(F.col("first_idx") / 12).cast("bigint").alias("first_year"),
+        (F.col("first_idx") % 12 + 1).cast("bigint").alias("first_month"),
+        F.floor(F.col("last_idx") / 12).cast("bigint").alias("last_year"),
+        (F.col("last_idx") % 12 + 1).cast("bigint").alias("last_month"),
+        quiet.alias("quiet_months"),
+        (F.col("last3").cast("double") / F.col("n3")).alias("lost_run_rate_ngn"),
+    )
+
+
+def delivery_status_backlog(
+    tx: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, status: str = "In Transit"
+) -> DataFrame:
+    """Sales still in transit, per distributor and sale month, with their age."""
+    run = F.lit(to_date(as_of))
+    pending = tx.filter(F.col("delivery_status") == status)
+    return pending.groupBy(
+        "distributor_id",
+        year_of("transaction_date").alias("year"),
+        month_of("transaction_date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_sum("revenue_ngn").alias("revenue_ngn"),
+        F.min("transaction_date").alias("oldest_sale_date"),
+        F.max(F.datediff(run, F.col("transaction_date"))).cast("bigint").alias("max_age_days"),
+    )

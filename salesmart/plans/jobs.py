@@ -552,3 +552,11 @@ def salesperson_territory_mix(spark, source_dir) -> DataFrame:
 def product_price_realisation(spark, source_dir) -> DataFrame:
     i = Inputs(spark, source_dir)
     return reports.product_price_realisation(i.tx, i.products)
+
+
+def distributor_churn_report(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.distributor_churn_report(Inputs(spark, source_dir, as_of).tx, as_of)
+
+
+def delivery_status_backlog(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.delivery_status_backlog(Inputs(spark, source_dir, as_of).tx, as_of)

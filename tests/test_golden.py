@@ -253,3 +253,20 @@ def test_empty_transactions(spark, staged):
     assert reports.rolling_category_revenue(tx, st["stg_products"], st["stg_date"]).count() == 0
     q3 = reports.avg_target_achievement(st["stg_monthly_targets"], st["stg_salespersons"])
     assert [tuple(r) for r in q3.collect()] == [("Ada", 95.0), ("Bayo", 25.0)]
+
+
+def test_distributor_churn_rule(spark):
+    # Made-up sales: d1 sells January to June then stops; d2 sells all year;
+    # d3 sells only two months; the 'Unknown' distributor never counts.
+    rows = []
+    for month in range(1, 7):
+        rows.append(_tx(f"a{month}", D(2025, month, 5), "p1", "d1", "s1", 1, 100.0 * month, 10.0, "Completed"))
+    for month in range(1, 13):
+        rows.append(_tx(f"b{month}", D(2025, month, 5), "p1", "d2", "s1", 1, 50.0, 5.0, "Completed"))
+    for month in (1, 2):
+        rows.append(_tx(f"c{month}", D(2025, month, 5), "p1", "d3", "s1", 1, 70.0, 7.0, "Completed"))
+        rows.append(_tx(f"u{month}", D(2025, month, 5), "p1", None, "s1", 1, 70.0, 7.0, "Completed"))
+    st = build(spark, tx=rows)
+    got = [tuple(r) for r in reports.distributor_churn_report(st["stg_transactions"], AS_OF).collect()]
+    # Last three active months of d1 are April to June: (400 + 500 + 600) / 3.
+    assert got == [("d1", 6, 2025, 1, 2025, 6, 6, 500.0)]
