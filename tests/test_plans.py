@@ -21,12 +21,14 @@ REPORTS = [
     "duplicate_transaction_report", "orphan_reference_report", "profit_consistency_check",
     "revenue_reconciliation", "late_arrival_report", "feed_batch_dedup",
     "approx_distinct_transactions", "approx_order_value_quantiles", "approx_top_products",
-    "salesperson_revenue_forecast",
+    "salesperson_revenue_forecast", "distributor_onboarding_cohorts", "salesperson_territory_mix",
+    "product_price_realisation", "distributor_churn_report", "delivery_status_backlog",
+    "region_monthly_revenue",
 ]
 WINDOWED = [
     "rolling_category_revenue", "salesperson_mom_growth", "distributor_rolling_revenue",
     "payment_method_mix", "monthly_salesperson_rank", "top_products_per_category",
-    "ytd_target_tracking",
+    "ytd_target_tracking", "distributor_churn_report",
 ]
 
 
