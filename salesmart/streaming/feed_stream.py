@@ -202,11 +202,27 @@ def upsert_latest(
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
+def _newest_status(log: EpochLog) -> DataFrame:
+    """Each id's rows from the newest epoch that mentions it."""
+    changes = log.read(CHANGE_SCHEMA)
+    newest = F.max("epoch").over(Window.partitionBy("transaction_id"))
+    return changes.withColumn("_newest", newest).filter(F.col("epoch") == F.col("_newest")).drop(
+        "_newest"
+    )
+
+
+def compact_latest(spark: SparkSession, out_dir: str) -> None:
+    """Fold the change log into one snapshot so reads stop growing with history."""
+    log = EpochLog(spark, f"{out_dir}/latest_changes")
+    current = _newest_status(log)
+    upto = current.agg(F.max("epoch")).first()[0]
+    if upto is not None:
+        log.compact(current, upto)
+
+
 def current_latest(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(table, quarantine): the newest status of every id from the change log."""
-    changes = EpochLog(spark, f"{out_dir}/latest_changes").read(CHANGE_SCHEMA)
-    newest = F.max("epoch").over(Window.partitionBy("transaction_id"))
-    current = changes.withColumn("_newest", newest).filter(F.col("epoch") == F.col("_newest"))
+    current = _newest_status(EpochLog(spark, f"{out_dir}/latest_changes"))
     rows = F.from_json("payload", FEED_SCHEMA, JSON_OPTIONS)
     table = current.filter(F.col("n_versions") == 1).select(rows.alias("r")).select("r.*")
     quarantine = current.filter(F.col("n_versions") > 1).select(rows.alias("r")).select("r.*")

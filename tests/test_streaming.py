@@ -101,3 +101,17 @@ def test_feed_schema_matches_table(spark):
     feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "raw_transaction_updates.parquet"))
     assert [f.name for f in feed.schema] == [f.name for f in FEED_SCHEMA]
     assert feed.filter(F.col("delivered_at").isNull()).count() == 0
+
+
+def test_compaction_keeps_the_current_table(spark, scratch, split_feed):
+    landing = f"{scratch}/landing_compact"
+    out = f"{scratch}/stream_compact"
+    half = len(split_feed) // 2
+    _land(split_feed[:half], landing)
+    RUNS["stream_upsert_latest"](spark, landing, out)
+    before = rows_of(feed_stream.current_latest(spark, out)[0])
+    feed_stream.compact_latest(spark, out)
+    assert_same_rows(rows_of(feed_stream.current_latest(spark, out)[0]), before)
+    _land(split_feed, landing)
+    result = RUNS["stream_upsert_latest"](spark, landing, out)
+    assert_same_rows(rows_of(result), _expected("stream_upsert_latest"))
