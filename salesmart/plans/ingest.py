@@ -1,9 +1,12 @@
 """Workbook ingest: every sheet of a folder of workbooks into raw tables.
 
-Each sheet is decoded from all workbooks in parallel (one Spark job per
-sheet), its headers are named by the header rule, and the union of its rows
-replaces ``raw.raw_<sheet in lower case>`` through the warehouse, so readers
-never see a half-loaded sheet. Only row counts come back to the driver.
+All workbooks are decoded in parallel, each once for all its sheets; the
+decoded rows are checkpointed in the cluster's shared checkpoint folder, so
+the sheets are then published from that copy instead of decoding again.
+Headers are named by the header rule, and each sheet's union of rows replaces
+``raw.raw_<sheet in lower case>`` through the warehouse, so readers never see
+a half-loaded sheet. Only row counts come back to the driver. Without a
+checkpoint folder, each sheet is decoded in its own pass.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans.warehouse import Warehouse, with_retries
 from salesmart.sources.raw import RAW_SCHEMAS, SHEETS
-from salesmart.sources.workbook import scan_sheet
+from salesmart.sources.workbook import scan_sheet, scan_sheets, typed_sheet
 
 
 def workbook_ingest(
@@ -21,14 +24,20 @@ def workbook_ingest(
     """Load the listed sheets (default: the six known ones); (sheet, row_count)."""
     wh = Warehouse(spark)
     wh.ensure_namespace(schema)
+    wanted = {sheet: RAW_SCHEMAS[SHEETS[sheet]] for sheet in sheets or list(SHEETS)}
+    if spark.sparkContext.getCheckpointDir():
+        decoded = scan_sheets(spark, folder, wanted).checkpoint(eager=True)
+
+        def build(sheet):
+            return typed_sheet(decoded, sheet, wanted[sheet])
+    else:
+
+        def build(sheet):
+            return scan_sheet(spark, folder, sheet, wanted[sheet])
+
     counts = []
-    for sheet in sheets or list(SHEETS):
+    for sheet in wanted:
         table = f"raw_{sheet.lower()}"
-        declared = RAW_SCHEMAS[SHEETS[sheet]]
-        rows = with_retries(
-            lambda s=sheet, t=table, d=declared: wh.publish(
-                scan_sheet(spark, folder, s, d), schema, t
-            )
-        )
+        rows = with_retries(lambda s=sheet, t=table: wh.publish(build(s), schema, t))
         counts.append((sheet, rows))
     return spark.createDataFrame(counts, "sheet string, row_count bigint")

@@ -204,10 +204,10 @@ def _convert(v, dtype: T.DataType):
     return v
 
 
-def sheet_records(
+def sheet_rows(
     data: bytes, sheet: str, schema: T.StructType, path: str = ""
-) -> Iterator[pd.DataFrame]:
-    """Decode one sheet of one workbook into batches typed by `schema`."""
+) -> Iterator[list]:
+    """Decode one sheet of one workbook into rows of Python values typed by `schema`."""
     book = _Workbook(data)
     rows = book.rows(sheet)
     try:
@@ -222,19 +222,31 @@ def sheet_records(
     missing = [f.name for f in schema.fields if f.name not in position]
     if missing:
         raise WorkbookError(f"sheet {sheet!r} of {path} lacks columns {missing}")
-    fields = [(f.name, position[f.name], f.dataType) for f in schema.fields]
-    batch: list[list] = []
+    fields = [(position[f.name], f.dataType) for f in schema.fields]
     for row in rows:
         if all(_blank(v) for v in row):
             continue
-        batch.append(
-            [_convert(row[i] if i < len(row) else None, t) for _, i, t in fields]
-        )
-        if len(batch) >= BATCH_ROWS:
-            yield pd.DataFrame(batch, columns=[n for n, _, _ in fields])
+        yield [_convert(row[i] if i < len(row) else None, t) for i, t in fields]
+
+
+def _batches(rows: Iterator[list], size: int = BATCH_ROWS) -> Iterator[list[list]]:
+    batch: list[list] = []
+    for row in rows:
+        batch.append(row)
+        if len(batch) >= size:
+            yield batch
             batch = []
     if batch:
-        yield pd.DataFrame(batch, columns=[n for n, _, _ in fields])
+        yield batch
+
+
+def sheet_records(
+    data: bytes, sheet: str, schema: T.StructType, path: str = ""
+) -> Iterator[pd.DataFrame]:
+    """Decode one sheet of one workbook into bounded pandas batches."""
+    columns = [f.name for f in schema.fields]
+    for batch in _batches(sheet_rows(data, sheet, schema, path)):
+        yield pd.DataFrame(batch, columns=columns)
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,3 +274,56 @@ def scan_sheet(
                 yield from sheet_records(bytes(content), sheet, schema, path)
 
     return files.mapInPandas(decode, schema)
+
+
+def _json_value(v):
+    """A typed cell value as JSON: times as ISO text, everything else as is."""
+    if isinstance(v, dt.datetime):
+        return v.isoformat(timespec="microseconds")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def scan_sheets(
+    spark: SparkSession, folder: str, schemas: dict[str, T.StructType]
+) -> DataFrame:
+    """Every listed sheet of every workbook, decoded in one pass per workbook.
+
+    Rows come out as (sheet, payload): the typed row as JSON text, with
+    doubles in shortest round-trip form and times to the microsecond, so
+    `typed_sheet` restores them exactly.
+    """
+    import json
+
+    files = list_workbooks(spark, folder)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files_batch in batches:
+            for path, content in zip(files_batch["path"], files_batch["content"]):
+                data = bytes(content)
+                for sheet, schema in schemas.items():
+                    names = [f.name for f in schema.fields]
+                    rows = sheet_rows(data, sheet, schema, path)
+                    for batch in _batches(rows):
+                        payloads = [
+                            json.dumps({n: _json_value(v) for n, v in zip(names, row)})
+                            for row in batch
+                        ]
+                        yield pd.DataFrame({"sheet": sheet, "payload": payloads})
+
+    return files.mapInPandas(decode, "sheet string, payload string")
+
+
+TYPED_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd"}
+
+
+def typed_sheet(decoded: DataFrame, sheet: str, schema: T.StructType) -> DataFrame:
+    """One sheet's rows from `scan_sheets` output, typed by `schema`."""
+    from pyspark.sql import functions as F
+
+    return (
+        decoded.filter(F.col("sheet") == sheet)
+        .select(F.from_json("payload", schema, TYPED_JSON).alias("r"))
+        .select("r.*")
+    )
