@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salesmart.functions.headers import colliding, normalize_header
+from salesmart.functions.shipping import ship_by_value
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -327,3 +328,7 @@ def typed_sheet(decoded: DataFrame, sheet: str, schema: T.StructType) -> DataFra
         .select(F.from_json("payload", schema, TYPED_JSON).alias("r"))
         .select("r.*")
     )
+
+
+# The decoder runs inside tasks; send its code (and the header rule) with them.
+ship_by_value(__name__, "salesmart.functions.headers")

@@ -32,6 +32,7 @@ from salesmart.functions.measures import MONEY, as_date, month_of, year_of
 from salesmart.operators.feed import FEED_COLUMNS
 from salesmart.operators.staging import kept_flag, transaction_columns
 from salesmart.sources.raw import FEED_SCHEMA
+from salesmart.functions.shipping import ship_by_value
 from salesmart.streaming.state import EpochLog, EpochState
 
 
@@ -412,3 +413,7 @@ def run_distributor_month_revenue(
 ) -> DataFrame:
     _run(distributor_month_revenue(spark, source, out_dir, as_of, **options))
     return read_distributor_month_revenue(spark, out_dir)
+
+
+# The per-id state function runs inside tasks; send its code with them.
+ship_by_value(__name__)

@@ -166,3 +166,34 @@ def test_replace_partitions_keeps_the_others(spark):
     wh.replace_partitions(patch, "marts", "replace_probe", ["month"])
     got = sorted((r.month, r.id) for r in wh.table("marts", "replace_probe").collect())
     assert got == [(0, 0), (0, 2), (0, 4), (1, 100), (1, 101)]
+
+
+def test_task_code_needs_no_install_on_executors(tmp_path):
+    """Executors get the decoder's code with each task, not from an installed package."""
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = tmp_path / "books"
+    folder.mkdir()
+    rows = '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2" s="1"><v>45292</v></c></row>'
+    _workbook(folder / "a.xlsx", _sheet(rows), ["Item ID", "Price (NGN)", "P-1", "x"])
+    script = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from pyspark.sql import types as T
+        from salesmart.sources.workbook import scan_sheet
+        spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+        schema = T.StructType([T.StructField("item_id", T.StringType())])
+        print("ROWS", [r.item_id for r in scan_sheet(spark, {str(folder)!r}, "Data", schema).collect()])
+        """
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+        timeout=300,
+    )
+    assert "ROWS ['P-1']" in done.stdout, done.stderr[-2000:]
