@@ -661,3 +661,41 @@ def delivery_status_backlog(
         F.min("transaction_date").alias("oldest_sale_date"),
         F.max(F.datediff(run, F.col("transaction_date"))).cast("bigint").alias("max_age_days"),
     )
+
+
+def payment_terms_exposure(tx: DataFrame, method: str = "Credit", months: int = 3) -> DataFrame:
+    """Credit sales per distributor and month against their own recent average.
+
+    trailing_avg_ngn averages the credit revenue of the previous `months`
+    calendar months (months without sales count as 0); exposure_ratio is the
+    month's credit revenue over that average, NULL when the average is 0.
+    """
+    monthly = tx.groupBy(
+        "distributor_id",
+        year_of("transaction_date").alias("year"),
+        month_of("transaction_date").alias("month"),
+    ).agg(
+        _dec_sum("revenue_ngn").alias("rev"),
+        F.coalesce(
+            F.sum(F.when(F.col("payment_method") == method, F.col("revenue_ngn").cast(MONEY))),
+            F.lit(0).cast(MONEY),
+        ).alias("credit"),
+    ).withColumn("idx", month_index("year", "month"))
+    w = Window.partitionBy("distributor_id").orderBy("idx").rangeBetween(-months, -1)
+    trailing = F.coalesce(F.sum("credit").over(w), F.lit(0).cast(MONEY))
+    out = monthly.select(
+        "distributor_id",
+        "year",
+        "month",
+        F.col("rev").cast("double").alias("revenue_ngn"),
+        F.col("credit").cast("double").alias("credit_revenue_ngn"),
+        (trailing.cast("double") / months).alias("trailing_avg_ngn"),
+    )
+    return out.select(
+        "*",
+        pct_or("credit_revenue_ngn", "revenue_ngn", None).alias("credit_share_pct"),
+        F.when(
+            F.col("trailing_avg_ngn") > 0,
+            F.col("credit_revenue_ngn") / F.col("trailing_avg_ngn"),
+        ).alias("exposure_ratio"),
+    )

@@ -560,3 +560,7 @@ def distributor_churn_report(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFram
 
 def delivery_status_backlog(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.delivery_status_backlog(Inputs(spark, source_dir, as_of).tx, as_of)
+
+
+def payment_terms_exposure(spark, source_dir) -> DataFrame:
+    return reports.payment_terms_exposure(Inputs(spark, source_dir).tx)

@@ -23,12 +23,12 @@ REPORTS = [
     "approx_distinct_transactions", "approx_order_value_quantiles", "approx_top_products",
     "salesperson_revenue_forecast", "distributor_onboarding_cohorts", "salesperson_territory_mix",
     "product_price_realisation", "distributor_churn_report", "delivery_status_backlog",
-    "region_monthly_revenue",
+    "payment_terms_exposure",
 ]
 WINDOWED = [
     "rolling_category_revenue", "salesperson_mom_growth", "distributor_rolling_revenue",
     "payment_method_mix", "monthly_salesperson_rank", "top_products_per_category",
-    "ytd_target_tracking", "distributor_churn_report",
+    "ytd_target_tracking", "distributor_churn_report", "payment_terms_exposure",
 ]
 
 
