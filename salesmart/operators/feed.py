@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import MONEY, as_date, month_of, pct_or, year_of
-from salesmart.operators.staging import kept_flag
+from salesmart.operators.staging import kept_flag, rejection_reason
 from salesmart.sources.raw import TRANSACTION_FIELDS
 
 TRANSACTION_COLUMNS = [name for name, _ in TRANSACTION_FIELDS]
@@ -70,8 +70,9 @@ def feed_batch_validation(feed: DataFrame, max_reject_pct: float = 5.0) -> DataF
 
 
 def rejected_deliveries(feed: DataFrame) -> DataFrame:
-    """Feed rows that staging would reject on their delivery day."""
-    return feed.filter(~delivery_kept(feed))
+    """Feed rows that staging would reject on their delivery day, with the rule broken."""
+    reason = rejection_reason("stg_transactions", as_date("delivered_at"))
+    return feed.filter(~delivery_kept(feed)).withColumn("reason", reason)
 
 
 def feed_batch_dedup(feed: DataFrame, same_row: list[str] | None = None) -> DataFrame:

@@ -320,16 +320,21 @@ def row_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
 
 
-def rejected_rows(name: str, raw: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """Raw rows that staging drops: source_table, first broken rule, row as JSON."""
-    model = MODELS[name]
-    kept = kept_flag(name, as_of)
-    first_failure = F.coalesce(
+def rejection_reason(name: str, as_of: AsOf = DEFAULT_AS_OF) -> Column:
+    """The first keep-rule of the model that a row breaks; NULL for kept rows."""
+    return F.coalesce(
         *[
             F.when(~F.coalesce(r.passes(as_of), F.lit(False)), r.reason())
-            for r in model.rules
+            for r in MODELS[name].rules
         ]
     )
+
+
+def rejected_rows(name: str, raw: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Raw rows that staging drops: source_table, first broken rule, row as JSON."""
+    model = MODELS[name]
+    kept = kept_flag(name, as_of)
+    first_failure = rejection_reason(name, as_of)
     return raw.filter(~kept).select(
         F.lit(model.source).alias("source_table"),
         first_failure.alias("reason"),

@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmart.functions.measures import MONEY, as_date, month_of, year_of
 from salesmart.operators.feed import FEED_COLUMNS
-from salesmart.operators.staging import kept_flag, transaction_columns
+from salesmart.operators.staging import kept_flag, rejection_reason, transaction_columns
 from salesmart.sources.raw import FEED_SCHEMA
 from salesmart.functions.shipping import ship_by_value
 from salesmart.streaming.state import EpochLog, EpochState
@@ -92,8 +92,9 @@ def feed_ingest(
         once,
         path=f"{out_dir}/staged",
     )
+    reason = rejection_reason("stg_transactions", as_date("delivered_at"))
     rejected = _start(
-        stream.filter(~delivery_kept()),
+        stream.filter(~delivery_kept()).withColumn("reason", reason),
         f"{out_dir}/_checkpoints/rejected",
         once,
         path=f"{out_dir}/rejected",

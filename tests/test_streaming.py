@@ -115,3 +115,15 @@ def test_compaction_keeps_the_current_table(spark, scratch, split_feed):
     _land(split_feed, landing)
     result = RUNS["stream_upsert_latest"](spark, landing, out)
     assert_same_rows(rows_of(result), _expected("stream_upsert_latest"))
+
+
+def test_feed_ingest_splits_every_row(spark, scratch, split_feed):
+    landing = f"{scratch}/landing_ingest_split"
+    out = f"{scratch}/stream_ingest_split"
+    _land(split_feed, landing)
+    staged = RUNS["stream_feed_ingest"](spark, landing, out)
+    rejected = spark.read.parquet(f"{out}/rejected")
+    total = spark.read.parquet(landing).count()
+    assert staged.count() + rejected.count() == total
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
+    assert rejected.filter(F.col("reason") == "transaction_date in future").count() > 0
