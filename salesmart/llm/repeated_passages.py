@@ -10,8 +10,7 @@ and equal names are found by grouping, in two rounds:
   no second occurrence has none itself. About one position in fifty is sampled.
 * Then all strings around repeated samples are named and grouped.
 
-Rows are keyed by a text's own fingerprint, so copies of a text collapse before
-anything is shuffled.
+Rows are keyed by a text's own fingerprint, so that copies of a text count once.
 """
 
 from __future__ import annotations
@@ -83,12 +82,19 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
 
 
 def _named(texts: DataFrame, choose) -> DataFrame:
-    """Distinct (name, key, at) that choose(namer, data, row) gives for every text."""
+    """The names and places that choose(namer, data, marks) gives for every text.
+
+    Copies that follow each other in a task are named once. Others may be
+    named again, which does no harm: all of a copied text is removed anyway.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        namer, held = Namer(), []
+        namer, held, last = Namer(), [], None
         for batch in batches:
             for row in range(len(batch)):
+                if batch["key"][row] == last:
+                    continue
+                last = batch["key"][row]
                 data = np.frombuffer(batch["data"][row].as_buffer() or b"", np.uint8)
                 at, names = choose(namer, data, batch["marks"][row] if "marks" in batch.schema.names else None)
                 held.append((names.view(np.int64), np.full(len(at), batch["key"][row].as_py()), at))
@@ -103,7 +109,7 @@ def _named(texts: DataFrame, choose) -> DataFrame:
 
     columns = ["name", "key", "at"]
 
-    return texts.mapInArrow(run, NAMES).distinct()
+    return texts.mapInArrow(run, NAMES)
 
 
 def _repeated(names: DataFrame, label: str) -> DataFrame:
@@ -137,8 +143,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return at, namer.names(data, length)[at]
 
     long = texts.where(F.octet_length("data") >= length)
-    marks = _repeated(_named(long.select("key", "data"), samples), "sampled-names")
-    starts = _repeated(_named(long.select("key", "data").join(marks, "key"), around), "string-names")
+    marks = _repeated(_named(long.select("key", "data"), samples).distinct(), "sampled-names")
+    near = long.select("key", "data").join(marks, "key").sortWithinPartitions("key")
+    starts = _repeated(_named(near, around), "string-names")
     copies = long.groupBy("key").agg((F.count("*") > 1).alias("copied")).where("copied")
     ready = texts.join(starts.join(copies, "key", "full"), "key", "left").select("doc_id", "data", "marks", "copied")
 
