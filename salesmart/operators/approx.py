@@ -1,6 +1,6 @@
 """Approximate analytics for dashboards over very large volumes.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
+Sketch-based aggregates (theta sketches for distinct counts, Greenwald-Khanna
 for quantiles) merge map-side, so each group ships a fixed-size sketch
 through the shuffle instead of its rows or its distinct keys.
 """
@@ -12,22 +12,17 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import month_of, year_of
 
-# Relative standard deviation of the HyperLogLog++ sketch; 1% keeps every
-# estimate well inside a 5% error band while the sketch stays a few KB.
-DISTINCT_RSD = 0.01
-# Groups estimated below this size are recounted exactly, where a single
-# hash collision would already be a visible relative error.
-EXACT_BELOW = 200
+# A theta sketch keeps 2 ** 14 hashes: fewer ids are counted exactly, and more
+# within about 1%.
+SKETCH_BITS = 14
 # Percentile sketch accuracy: rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_transactions(tx: DataFrame, distributors: DataFrame) -> DataFrame:
-    """Distinct transaction ids per region and month, estimated by HyperLogLog++.
+    """Distinct transaction ids per region and month, estimated by theta sketches.
 
-    Groups the sketch puts below EXACT_BELOW are recounted exactly: only
-    their (small) sets of ids go through a second, distinct-key aggregate,
-    so small groups are exact and large ones stay sketch-sized.
+    A sketch is exact until it is full, so small groups need no second count.
     """
     rows = tx.select(
         "distributor_id",
@@ -36,24 +31,10 @@ def approx_distinct_transactions(tx: DataFrame, distributors: DataFrame) -> Data
         month_of("transaction_date").alias("month"),
     ).join(distributors.select("distributor_id", "region"), "distributor_id", "left")
     keys = ["region", "year", "month"]
-    sketch = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("transaction_id", DISTINCT_RSD).alias("estimate"),
+    return rows.groupBy(*keys).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("transaction_id", SKETCH_BITS)).alias("approx_transactions"),
         F.count(F.lit(1)).alias("rows"),
     )
-    small = sketch.filter(F.col("estimate") < EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("transaction_id").alias("exact"))
-    )
-    joined = sketch.join(
-        exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left"
-    ).select(
-        *[sketch[k] for k in keys],
-        F.coalesce(exact["exact"], sketch["estimate"]).alias("approx_transactions"),
-        sketch["rows"],
-    )
-    return joined
 
 
 def approx_order_value_quantiles(tx: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ refresh therefore:
    files. Should a touched month lose all its rows, a complete new version is
    published instead, since a partition overwrite cannot express "empty".
 
-The result equals a full rebuild. Applied batch ids are logged per source,
-so delivering the same feed again is a no-op.
+The result equals a full rebuild. Applied batch ids are logged with
+the source, so delivering the same feed again is a no-op.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def _mart(merged: DataFrame, distributors: DataFrame, as_of) -> DataFrame:
 
 def _stored(wh: Warehouse) -> DataFrame:
     """The stored mart in its published column order (partition columns move last on disk)."""
-    return wh.table(*MART).select(*marts.DISTRIBUTOR_SUMMARY_COLUMNS)
+    stored = wh.table(*MART).withColumns({c: F.col(c).cast("bigint") for c in PARTITIONS})
+    return stored.select(*marts.DISTRIBUTOR_SUMMARY_COLUMNS)
 
 
 def _month_ranges(months: list[tuple[int, int]]) -> Column:
@@ -82,19 +83,20 @@ def incremental_marts_refresh(
 ) -> DataFrame:
     """Apply the feed's unapplied batches to the stored mart; return the mart, sorted.
 
-    `source` names the transaction table the stored mart was built from; a
-    stored mart from another source is rebuilt in full first.
+    `source` identifies everything the stored mart was built from but the feed
+    (tables, their state and the run date). There is one stored mart, and a
+    mart built from anything else is rebuilt in full first.
     """
     wh = Warehouse(spark)
     empty_log = spark.createDataFrame([], "source string, batch_id string, applied_at timestamp_ntz")
-    applied = (
-        wh.table(*APPLIED).filter(F.col("source") == source) if wh.exists(*APPLIED) else None
-    )
-    if applied is None or applied.isEmpty() or not wh.exists(*MART):
+    applied = wh.table(*APPLIED) if wh.exists(*APPLIED) else empty_log
+    if applied.isEmpty() or not applied.filter(F.col("source") != source).isEmpty() or not wh.exists(*MART):
+        # The log goes first: a refresh that stops here starts over next time.
+        wh.publish(empty_log, *APPLIED)
         before, _ = feed_ops.merge_latest(base, feed.limit(0))
         wh.publish(_mart(before, distributors, as_of), *MART, partition_by=PARTITIONS)
         prior = feed.limit(0)
-        log = wh.table(*APPLIED) if wh.exists(*APPLIED) else empty_log
+        log = empty_log
     else:
         prior = feed.join(applied.select("batch_id"), "batch_id", "left_semi")
         log = wh.table(*APPLIED)

@@ -31,7 +31,7 @@ from salesmart.operators.staging import DEFAULT_AS_OF
 from salesmart.plans import incremental, refresh
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources import jdbc
-from salesmart.sources.raw import FEED_TABLE, read_feed, read_raw, read_table, table_path
+from salesmart.sources.raw import FEED_TABLE, read_feed, read_raw, read_table, table_path, tables_state
 from salesmart.streaming import feed_stream
 
 
@@ -381,9 +381,11 @@ def transactions_upsert(spark, source_dir) -> DataFrame:
 
 
 def incremental_marts_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Apply new deliveries to the stored mart; anything else that changed rebuilds it."""
     i = Inputs(spark, source_dir, as_of)
+    source = f"{as_of} {tables_state(spark, source_dir, 'raw_transactions', 'raw_distributors')}"
     return incremental.incremental_marts_refresh(
-        spark, i.raw["raw_transactions"], i.feed, i.distributors, source_dir, as_of
+        spark, i.raw["raw_transactions"], i.feed, i.distributors, source, as_of
     )
 
 
@@ -448,6 +450,7 @@ def partitioned_fact_write(spark, source_dir) -> DataFrame:
     ).withColumn("month", F.month("transaction_date").cast("bigint"))
     wh.overwrite_partitions(tx, "staging", "stg_transactions_by_month", ["year", "month"])
     written = wh.table("staging", "stg_transactions_by_month")
+    written = written.withColumns({c: F.col(c).cast("bigint") for c in ("year", "month")})
     touched = tx.select("year", "month").distinct()
     return (
         written.join(touched, ["year", "month"], "left_semi")
@@ -488,9 +491,14 @@ FEED_AS_OF = dt.date(2026, 1, 31)
 STREAM_LAYOUT = "v3"
 
 
-def _stream_dir(spark, name: str, source: str) -> str:
-    """Sink and checkpoint folder of one stream over one source."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+def _stream_dir(spark, name: str, source_dir: str, as_of=FEED_AS_OF) -> str:
+    """Sink and checkpoint folder of one stream over the feed as it is now.
+
+    A feed that was replaced at the same path, or another run date, starts the
+    stream anew.
+    """
+    state = f"{as_of} {tables_state(spark, source_dir, FEED_TABLE)}"
+    digest = hashlib.sha1(state.encode()).hexdigest()[:12]
     return f"{Warehouse(spark).root}/streams/{name}/{STREAM_LAYOUT}/{digest}"
 
 
@@ -501,26 +509,26 @@ def _feed_source(source_dir: str) -> str:
 def stream_feed_ingest(spark, source_dir) -> DataFrame:
     """Stream the feed through staging into an append-only staged feed."""
     src = _feed_source(source_dir)
-    return feed_stream.run_feed_ingest(spark, src, _stream_dir(spark, "feed_ingest", src))
+    return feed_stream.run_feed_ingest(spark, src, _stream_dir(spark, "feed_ingest", source_dir))
 
 
 def stream_upsert_latest(spark, source_dir) -> DataFrame:
     """Stream the feed into a current-state table of latest versions."""
     src = _feed_source(source_dir)
-    return feed_stream.run_upsert_latest(spark, src, _stream_dir(spark, "upsert_latest", src))
+    return feed_stream.run_upsert_latest(spark, src, _stream_dir(spark, "upsert_latest", source_dir))
 
 
 def stream_daily_revenue_watermark(spark, source_dir, as_of=FEED_AS_OF) -> DataFrame:
     """Stream daily revenue by sale date with a seven-day lateness allowance."""
     src = _feed_source(source_dir)
-    out = _stream_dir(spark, "daily_revenue", src)
+    out = _stream_dir(spark, "daily_revenue", source_dir, as_of)
     return feed_stream.run_daily_revenue_watermark(spark, src, out, as_of)
 
 
 def stream_distributor_month_revenue(spark, source_dir, as_of=FEED_AS_OF) -> DataFrame:
     """Stream running monthly revenue per distributor, redeliveries once."""
     src = _feed_source(source_dir)
-    out = _stream_dir(spark, "distributor_month_revenue", src)
+    out = _stream_dir(spark, "distributor_month_revenue", source_dir, as_of)
     return feed_stream.run_distributor_month_revenue(spark, src, out, as_of)
 
 

@@ -112,6 +112,7 @@ class Warehouse:
         qualified = f"{layer}.{name}"
         if self.exists(layer, name):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            self._set_columns(layer, name, location)
         elif partitioned:
             # Partitions are found by listing the table's folder, not kept in
             # the catalog: a catalog entry would outlive its folder when a new
@@ -130,6 +131,19 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
+    def _set_columns(self, layer: str, name: str, location: str) -> None:
+        """Give a published table the columns that its new folder has.
+
+        The table stays readable meanwhile. SQL can only add columns, so the
+        catalog is told directly.
+        """
+        found = self.spark.read.parquet(location).schema
+        if found.simpleString() == self.table(layer, name).schema.simpleString():
+            return
+        catalog = self.spark._jsparkSession.sharedState().externalCatalog()
+        schema = self.spark._jvm.org.apache.spark.sql.types.DataType.fromJson(found.json())
+        catalog.alterTableSchema(layer, name, schema)
+
     def publish(
         self,
         df: DataFrame,

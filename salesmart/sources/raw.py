@@ -118,6 +118,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def tables_state(spark: SparkSession, source_dir: str, *names: str) -> str:
+    """Text that changes when one of the tables is replaced, be it at the same path."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        size = store.getContentSummary(path).getLength()
+        found.append(f"{path}:{store.getFileStatus(path).getModificationTime()}:{size}")
+    return " ".join(found)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one stored table by name from a folder of parquet tables."""
     return spark.read.parquet(table_path(source_dir, name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same_rows, data_dir, duck, rows_of
+from tables import assert_same_rows, data_dir, duck, rows_of
 from pyspark.sql import functions as F
 
 from salesmart.operators import reference_sql

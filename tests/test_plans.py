@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from tables import data_dir
 
 from salesmart.plans import jobs
 

@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from tables import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

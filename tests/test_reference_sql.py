@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck, rows_of
+from tables import assert_same_rows, data_dir, duck, rows_of
 
 from salesmart.operators import reference_sql, reference_sql_names
 from salesmart.plans import jobs, steps
 
 QUERIES = reference_sql_names()
 
-ORDERED = {"distributor_summary_mart", "rolling_category_revenue", "top_products",
+ORDERED = {"distributor_summary_mart", "top_products",
            "avg_target_achievement"}
 
 

@@ -7,7 +7,7 @@ import os
 import zipfile
 
 import pytest
-from conftest import data_dir
+from tables import data_dir
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
