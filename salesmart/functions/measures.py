@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # decimals makes a total independent of row order and partition count;
 # four decimals leave room for sub-kobo values without rounding them away.
 MONEY = "decimal(18,4)"
+# For amounts that are sums already.
+TOTAL = "decimal(38,4)"
 
 # Means of percentages are accumulated on values rounded to a millionth of a
 # percent, which makes them reproducible whatever the partitioning.
@@ -26,9 +28,9 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_sum(c: str | Column) -> Column:
+def money_sum(c: str | Column, kind: str = MONEY) -> Column:
     """Exact, order-independent sum of a money column, returned as double."""
-    return F.sum(col(c).cast(MONEY)).cast("double")
+    return F.sum(col(c).cast(kind)).cast("double")
 
 
 def exact_mean(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import MONEY, as_date, money_sum
+from salesmart.functions.measures import MONEY, TOTAL, as_date, money_sum
 from salesmart.operators.staging import DEFAULT_AS_OF, to_date
 
 
@@ -106,11 +106,11 @@ def revenue_reconciliation(
         ("stg_transactions", tx.agg(money_sum("revenue_ngn").alias("t"))),
         (
             "sales_performance_mart",
-            sales_performance.agg(money_sum("actual_revenue_ngn").alias("t")),
+            sales_performance.agg(money_sum("actual_revenue_ngn", TOTAL).alias("t")),
         ),
         (
             "distributor_summary_mart",
-            distributor_summary.agg(money_sum("total_revenue_ngn").alias("t")),
+            distributor_summary.agg(money_sum("total_revenue_ngn", TOTAL).alias("t")),
         ),
     ]
     tagged = None

@@ -337,6 +337,47 @@ def quality_report(tables: dict[str, DataFrame], models=None) -> DataFrame:
     )
 
 
+def _failures(tables: dict[str, DataFrame], r: Check) -> DataFrame:
+    """One row with the number of failures of any check, under failures."""
+    rows = tables[r.model].select(r.column)
+    if r.kind == "not_null":
+        return rows.agg(F.count_if(F.col(r.column).isNull()).alias("failures"))
+    if r.kind == "relationships":
+        return _orphan_keys(tables, r).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+    values = rows.where(F.col(r.column).isNotNull()).groupBy(r.column).count()
+    failed = F.col("count") > 1 if r.kind == "unique" else _outside(r)
+    return values.agg(F.count_if(failed).alias("failures"))
+
+
+def run_checks(tables: dict[str, DataFrame], rules: list[Check]) -> DataFrame:
+    """The caller's own rules on any tables: table_name, column_name, check_name, failures, passed.
+
+    unique counts repeated values, not_null rows, accepted_values distinct
+    values, and relationships rows. Raises ValueError for a table, column or
+    check that does not exist.
+    """
+    for r in rules:
+        if r.kind not in ("unique", "not_null", "accepted_values", "relationships"):
+            raise ValueError(f"unknown check {r.kind}")
+        if r.kind == "relationships" and r.parent is None:
+            raise ValueError(f"{r.model}.{r.column} needs a parent")
+        for table, column in [(r.model, r.column), *([r.parent] if r.parent else [])]:
+            if table not in tables or column not in tables[table].columns:
+                raise ValueError(f"unknown column {table}.{column}")
+    return _union(
+        [
+            _failures(tables, r).select(
+                F.lit(r.model).alias("table_name"),
+                F.lit(r.column).alias("column_name"),
+                F.lit(r.kind).alias("check_name"),
+                F.col("failures").cast("bigint").alias("failures"),
+                (F.col("failures") == 0).alias("passed"),
+            )
+            for r in rules
+        ]
+    )
+
+
 def quality_gate(report: DataFrame) -> DataFrame:
     """One verdict row: checks_run, checks_failed, passed."""
     return report.agg(

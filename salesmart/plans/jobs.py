@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import (
     approx,
     audits,
+    cube,
     dimensions,
     feed,
     forecast,
+    history,
     marts,
+    profile,
     quality,
     reports,
     schema_check,
@@ -264,8 +267,44 @@ def dormant_distributors(spark, source_dir, as_of=DEFAULT_AS_OF, dormant_days: i
     return reports.dormant_distributors(i.tx, i.distributors, as_of, dormant_days)
 
 
+def sales_cube(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales by region, category, team and month with every subtotal."""
+    i = Inputs(spark, source_dir, as_of)
+    return cube.sales_cube(i.tx, i.products, i.distributors, i.salespersons)
+
+
+def salesperson_quota_pacing(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue so far against the prorated monthly target, per salesperson and day."""
+    i = Inputs(spark, source_dir, as_of)
+    return cube.salesperson_quota_pacing(i.tx, i.targets, i.calendar, as_of)
+
+
 # --- quality -------------------------------------------------------------
 
+#: Checks on the tables as loaded, before staging cleans them.
+LOAD_CHECKS = (
+    quality.Check("raw_transaction_updates", "transaction_id", "unique"),
+    quality.Check("raw_transaction_updates", "batch_id", "not_null"),
+    quality.Check("raw_distributors", "outlet_type", "not_null"),
+    quality.Check("raw_transactions", "payment_method", "accepted_values", ("Cash", "Transfer", "Credit", "POS")),
+    quality.Check("raw_monthly_targets", "month", "accepted_values", tuple(range(1, 13))),
+    quality.Check("raw_transaction_updates", "product_id", "relationships", parent=("raw_products", "product_id")),
+    quality.Check(
+        "raw_transaction_updates", "distributor_id", "relationships", parent=("raw_distributors", "distributor_id")
+    ),
+)
+
+
+def caller_defined_checks(spark, source_dir, rules=LOAD_CHECKS) -> DataFrame:
+    """Run any list of checks on the raw tables as they are."""
+    tables = read_raw(spark, source_dir) | {FEED_TABLE: read_feed(spark, source_dir)}
+    return quality.run_checks(tables, list(rules))
+
+
+def raw_column_profile(spark, source_dir) -> DataFrame:
+    """Figures on every column of the raw tables."""
+    return profile.column_profile(read_raw(spark, source_dir) | {FEED_TABLE: read_feed(spark, source_dir)})
+
 
 def check_unique(spark, source_dir) -> DataFrame:
     return quality.unique_violations(Inputs(spark, source_dir).check_tables())
@@ -369,6 +408,19 @@ def feed_batch_dedup(spark, source_dir) -> DataFrame:
     return feed.feed_batch_dedup(rows)
 
 
+def load_change_log(spark, source_dir) -> DataFrame:
+    """What merging the feed into the transactions adds, removes or changes."""
+    base = read_table(spark, source_dir, "raw_transactions")
+    return history.load_change_log(base, feed.merge_latest(base, read_feed(spark, source_dir))[0])
+
+
+def month_close_restatements(spark, source_dir, first="2024-01-31", last="2025-12-31") -> DataFrame:
+    """Each sales month's revenue as it stood at every month-end close."""
+    closes = history.month_ends(staging.to_date(first), staging.to_date(last))
+    base = read_table(spark, source_dir, "raw_transactions")
+    return history.month_close_restatements(base, read_feed(spark, source_dir), closes)
+
+
 def transactions_upsert(spark, source_dir) -> DataFrame:
     """Merge the feed into the transactions; publish merged and quarantined rows."""
     wh = Warehouse(spark)
