@@ -35,7 +35,11 @@ def _pairs(links: DataFrame) -> DataFrame:
 
 
 def _toward_smallest(links: DataFrame, larger: bool) -> DataFrame:
-    """Link each node's larger (or smaller) neighbours to the smallest of node and neighbours."""
+    """Link each node's larger (or smaller) neighbours to the smallest of node and neighbours.
+
+    The larger ones give at most one link for each that came in, repeats
+    included; only the smaller ones' are reduced to distinct links.
+    """
     turned = links.select(F.col("b").alias("node"), F.col("a").alias("other"))
     if larger:
         turned = turned.union(links.select("a", "b"))
@@ -43,8 +47,7 @@ def _toward_smallest(links: DataFrame, larger: bool) -> DataFrame:
     least = least.select("node", F.least("node", "least").alias("least"))
     moved = turned.join(least, "node")
     if larger:
-        moved = moved.where(F.col("other") > F.col("node"))
-        return _pairs(moved.select(F.col("least").alias("a"), F.col("other").alias("b")))
+        return moved.where("other > node").select(F.col("least").alias("a"), F.col("other").alias("b"))
     # A node whose only smaller neighbour is the smallest keeps that link.
     kept = least.select(F.col("least").alias("a"), F.col("node").alias("b"))
     return _pairs(moved.select(F.col("least").alias("a"), F.col("other").alias("b")).union(kept))
