@@ -138,7 +138,12 @@ def _flips(bits: Iterable[int], radius: int) -> list[int]:
 
 
 def candidates(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Distinct fingerprints that come within a partition's threshold of another one."""
+    """Distinct fingerprints that come within a partition's threshold of another one.
+
+    As the corpus grows, ever more unrelated fingerprints agree in a partition.
+    So the bits outside it are dealt into max_bits + 1 slices, one of which has
+    no difference if the two are close, and a probe must agree in a slice too.
+    """
     groups = group_bits(bit_agreement(prints), max_bits + 1)
     values = [F.col("print").bitwiseAND(F.lit(_mask(g))) for g in groups]
     n = prints.count()
@@ -150,14 +155,16 @@ def candidates(prints: DataFrame, max_bits: int) -> DataFrame:
         # and is expected to meet as many others as the value itself.
         costs.append([0.0, *accumulate(comb(len(g), t) * (pairs + n) for t in range(max_bits + 1))])
     thresholds = choose_thresholds(costs, max_bits - len(groups) + 1)
-    probes = [
-        F.struct(
-            F.lit(i).alias("part"), value.bitwiseXOR(F.lit(flip)).alias("value"), F.lit(flip == 0).alias("own")
-        )
-        for i, (g, value, t) in enumerate(zip(groups, values, thresholds, strict=True))
-        if t != NEVER
-        for flip in _flips(g, t)
-    ]
+    probes = []
+    for i, (g, t) in enumerate(zip(groups, thresholds, strict=True)):
+        rest = sorted(set(range(BITS)) - set(g))
+        for k in range(max_bits + 1 if t != NEVER else 0):
+            part = F.lit(i * (max_bits + 1) + k).alias("part")
+            value = F.col("print").bitwiseAND(F.lit(_mask([*g, *rest[k :: max_bits + 1]])))
+            probes += [
+                F.struct(part, value.bitwiseXOR(F.lit(flip)).alias("value"), F.lit(flip == 0).alias("own"))
+                for flip in _flips(g, t)
+            ]
     probed = prints.select("print", F.explode(F.array(*probes)).alias("p")).select("print", "p.*")
     met = probed.groupBy("part", "value").agg(F.count("*").alias("n"), F.max("own").alias("own"))
     met = met.where("n > 1 AND own").select("part", "value")
