@@ -153,6 +153,28 @@ def test_benchmark_items_are_found_reworded(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, asked).collect()] == [(99, 1)]
 
 
+def test_every_reworded_item_in_order_is_found(spark):
+    rng = random.Random(3)
+    common = [words(k, 1) for k in range(60)]  # made-up function words, which all texts share
+
+    def text(n: int) -> list[str]:
+        return [rng.choice(common) if rng.random() < 0.5 else words(rng.randrange(900, 3000), 1) for _ in range(n)]
+
+    items = [text(rng.randint(15, 60)) for _ in range(150)]
+    rows = []
+    for k, item in enumerate(items):
+        changed = list(item)
+        for place in rng.sample(range(len(item) - 5), int(0.3 * len(item))):
+            changed[place] = words(rng.randrange(900, 3000), 1)
+        used = decontamination.common_words(*(np.array(list(map(decontamination.word_hash, t))) for t in (item, changed)))
+        assert used.mean() >= decontamination.COMMON and used[-5:].all()
+        rows.append((k, " ".join(text(rng.randint(0, 200)) + changed + text(rng.randint(0, 200)))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, asked).collect()}
+    assert {(k, k) for k in range(len(items))} - found == set()
+
+
 def test_languages_are_told_apart(spark):
     def text(seed: int, lang: str) -> str:
         parts = {"en": ["the", "ing", "wh", "sh"], "fr": ["eux", "é", "oi", "qu"]}[lang]
