@@ -3,8 +3,10 @@
 Pages that no rule covers are judged by their host. Hosts whose pages mostly
 fall under an allow rule are trusted, those whose pages mostly fall under a
 block rule are not. Trust follows links as a personalised PageRank; distrust
-follows them backwards, from a blocked host to those that link to it. A host
-with more distrust than trust, above a threshold, is blocked.
+follows them backwards, from a blocked host to those that link to it, in
+proportion to how much of the linking host leads there. So it matters neither
+how many others link to a blocked host, nor that a large host has a few bad
+links. A host with more distrust than trust, above a threshold, is blocked.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ RULES = [
 DAMPING = 0.85  # share of a score that links pass on
 TURNS = 12  # after which what is still under way is small
 STORE_EVERY = 4  # turns between writes of the scores, which keep plans short
-DISTRUST = 0.1  # least distrust of a blocked host; an untrusted host alone has 0.15
+DISTRUST = 0.06  # least distrust of a blocked host; one with links to untrusted hosts only has 0.1275
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -50,16 +52,24 @@ def by_rule(rules: list[tuple[str, str, str]], host, path) -> tuple[F.Column, F.
 def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """trust and distrust of every host that either reaches.
 
-    seeds has host and kind ('trust' or 'distrust'), links has source, target
-    and n. A host's own seed counts 1 - DAMPING, and each turn adds what links
-    bring, in proportion to their number.
+    seeds has host and kind ('trust' or 'distrust'), links has source, target,
+    n and part (the share of the source's pages that leads to the target). A
+    host's own seed counts 1 - DAMPING, and each turn adds what links bring:
+    trust is split among the targets in proportion to n, and distrust is the
+    mean over the source's pages. Untrusted hosts get no more from each other.
     """
-    forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n")
-    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "n")
-    steps = forward.union(back)
-    total = steps.groupBy("kind", "host").agg(F.sum("n").alias("total"))
-    steps = steps.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("total")).alias("share"))
-    steps = stored(steps, "host-links")
+    total = links.groupBy("source").agg(F.sum("n").alias("total"))
+    forward = links.join(total, "source").select(
+        F.lit("trust").alias("kind"),
+        F.col("source").alias("host"),
+        F.col("target").alias("to"),
+        (F.col("n") / F.col("total")).alias("share"),
+    )
+    untrusted = seeds.where("kind = 'distrust'").select(F.col("host").alias("source"))
+    back = links.join(untrusted, "source", "left_anti").select(
+        F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), F.col("part").alias("share")
+    )
+    steps = stored(forward.union(back), "host-links")
     start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("score")), "seed-hosts")
     scores = start
     for turn in range(0 if steps.isEmpty() else TURNS):
@@ -79,17 +89,23 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     links; links within a host don't count. Repeated rows are judged each.
     """
     host, path = address(F.col("url"))
-    links = F.array_distinct(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1)))
+    links = F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(LINK), F.lit(1)), F.lower)
+    links = F.array_remove(F.array_distinct(links), host)
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), links.alias("links"))
     rule, verdict = by_rule(RULES if rules is None else rules, F.col("host"), F.col("path"))
     rows = stored(rows.withColumns({"rule": rule, "ruled": verdict}), "addresses")
     named = rows.where("host <> ''")
-    ends = named.select(F.col("host").alias("source"), F.explode("links").alias("target"))
-    ends = ends.select("source", F.lower("target").alias("target")).where("source <> target")
+    ends = named.select("host", F.explode("links").alias("target"), (1 / F.size("links")).alias("part"))
+    ends = ends.groupBy("host", "target").agg(F.count("*").alias("n"), F.sum("part").alias("part"))
     share = {k: F.avg(F.when(F.col("ruled") == k, 1.0).otherwise(0.0)) for k in ("allow", "block")}
     kind = F.when(share["allow"] > 0.5, "trust").when(share["block"] > 0.5, "distrust")
-    seeds = named.groupBy("host").agg(kind.alias("kind")).where("kind IS NOT NULL")
-    scores = host_scores(seeds, ends.groupBy("source", "target").agg(F.count("*").alias("n")))
+    hosts = stored(named.groupBy("host").agg(kind.alias("kind"), F.count("*").alias("pages")), "hosts")
+    links = stored(
+        ends.join(hosts, "host").select(F.col("host").alias("source"), "target", "n", (F.col("part") / F.col("pages")).alias("part")),
+        "links",
+    )
+    seeds = hosts.select("host", "kind").where("kind IS NOT NULL")
+    scores = host_scores(seeds, links)
     blocked = scores.where((F.col("distrust") >= DISTRUST) & (F.col("distrust") > F.col("trust")))
     judged = rows.join(blocked, "host", "left")
     by_host = F.when(F.col("distrust").isNotNull(), "block").otherwise("allow")

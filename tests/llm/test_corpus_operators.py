@@ -203,6 +203,19 @@ def test_page_rules_and_links(spark):
     }
 
 
+def test_distrust_does_not_depend_on_other_linkers(spark):
+    def link(host: str) -> str:
+        return f'<a href="http://{host}/x">'
+
+    rows = [("bad.net", None), ("rare.net", None), ("lone.net", None)]
+    rows += [(f"friend{k}.info", link("bad.net")) for k in range(5)]
+    rows += [("large.info", link(f"fine{k}.info")) for k in range(20)] + [("large.info", link("rare.net"))]
+    rows += [("menu.info", "".join(link(f"fine{k}.info") for k in range(20)) + link("lone.net"))]
+    pages = spark.createDataFrame([(k, f"http://{h}/", t) for k, (h, t) in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.host: r.verdict for r in link_trust.judge_pages(pages).collect()}
+    assert {h for h, verdict in found.items() if verdict == "allow"} == {"large.info", "menu.info"}
+
+
 def test_lines_shared_by_many_texts(spark):
     menu = words(500, 60)
     rows = [(i, f"{menu}\n{words(i, 25)}", "h") for i in range(8)] + [(20, words(20, 50), "h"), (21, None, None)]
