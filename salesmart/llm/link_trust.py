@@ -104,7 +104,11 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
         ends.join(hosts, "host").select(F.col("host").alias("source"), "target", "n", (F.col("part") / F.col("pages")).alias("part")),
         "links",
     )
-    seeds = hosts.select("host", "kind").where("kind IS NOT NULL")
+    # Hosts without pages here, as blocked ones often are, follow the rules for whole hosts.
+    unseen = links.select(F.col("target").alias("host")).distinct().join(hosts, "host", "left_anti")
+    whole = by_rule(RULES if rules is None else rules, F.col("host"), F.lit("/"))[1]
+    unseen = unseen.select("host", F.when(whole == "allow", "trust").when(whole == "block", "distrust").alias("kind"))
+    seeds = hosts.select("host", "kind").union(unseen).where("kind IS NOT NULL")
     scores = host_scores(seeds, links)
     blocked = scores.where((F.col("distrust") >= DISTRUST) & (F.col("distrust") > F.col("trust")))
     judged = rows.join(blocked, "host", "left")

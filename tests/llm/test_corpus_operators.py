@@ -216,6 +216,12 @@ def test_distrust_does_not_depend_on_other_linkers(spark):
     assert {h for h, verdict in found.items() if verdict == "allow"} == {"large.info", "menu.info"}
 
 
+def test_links_to_blocked_hosts_without_pages(spark):
+    rows = [(1, "http://friend.info/", '<a href="http://unseen.net/x">'), (2, "http://free.info/", '<a href="http://example.com/x">')]
+    found = link_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.host: r.verdict for r in found} == {"friend.info": "block", "free.info": "allow"}
+
+
 def test_lines_shared_by_many_texts(spark):
     menu = words(500, 60)
     rows = [(i, f"{menu}\n{words(i, 25)}", "h") for i in range(8)] + [(20, words(20, 50), "h"), (21, None, None)]
