@@ -15,8 +15,14 @@ from salesmart.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that are in no recognisable language."""
-    found = language.identify_languages(docs, language.train(language.training_texts(docs)), docs.columns)
+    """Drop documents that are in no recognisable language.
+
+    Without labelled documents to learn from, these are the texts without a letter.
+    """
+    model = language.train(language.training_texts(docs))
+    if model is None:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify_languages(docs, model, docs.columns)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

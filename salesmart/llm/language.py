@@ -58,6 +58,11 @@ def training_texts(docs: DataFrame, per_language: int = SAMPLE) -> list[tuple[st
     return sorted((r["lang"], r["excerpt"]) for r in rows)
 
 
+def has_letter(text) -> F.Column:
+    """Whether a text has a letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 class ByteTagger:
     """The network: gates[d] maps a byte, mix[d] the last state, to the gates of direction d."""
 
@@ -194,10 +199,9 @@ def identify_languages(docs: DataFrame, model: ByteTagger | None, keep: Sequence
     everything if there was nothing to learn from. Repeated rows are judged
     each. Kept columns called lang_pred or score give way to the new ones.
     """
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     kept = [docs[c] for c in keep if c not in ("lang_pred", "score")]
     names = docs.select(*kept).columns
-    rows = docs.select(F.struct(*kept).alias("row"), "text", lettered.alias("lettered"))
+    rows = docs.select(F.struct(*kept).alias("row"), "text", has_letter(F.col("text")).alias("lettered"))
     if model is None:
         return rows.select("row.*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     labels = np.array([*model.languages, UNDETERMINED], object)

@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from salesmart.llm import (
     archives,
     decontamination,
@@ -189,6 +190,13 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in found if not r.lang} == {"und"}
 
 
+def test_unlabelled_texts_are_kept(spark):
+    rows = [(1, "some words", None, "s", None), (2, "12 ..", None, "s", None), (3, None, None, "s", None), (4, "слово", None, "s", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), "")
+    assert kept.columns == ["doc_id", "text", "lang", "source", "lang_pred"]
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_page_rules_and_links(spark):
     link = '<a href="http://bad.net/x">'
     rows = [
