@@ -216,10 +216,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 
 
 def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of docs whose doc_id is the smallest of its near-duplicate group."""
-    groups = near_duplicate_groups(docs, words, max_bits)
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(chosen.distinct(), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    """One row of docs for each near-duplicate group, that with the smallest doc_id.
+
+    Of rows that repeat this id one stays, and a row without an id only if no
+    row of its group has one.
+    """
+    numbered = docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered = stored(numbered, "numbered-documents")
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")
+    groups = near_duplicate_groups(numbered.select(order.alias("doc_id"), "document.text"), words, max_bits)
+    chosen = groups.select("component_id.row").distinct()
+    return numbered.join(chosen, "row", "left_semi").select("document.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

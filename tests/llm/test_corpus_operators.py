@@ -89,6 +89,14 @@ def test_near_duplicate_groups_of_odd_rows(docs):
     assert {4, 6}.isdisjoint(r.doc_id for r in kept.collect())
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, other = words(1, 50), words(2, 50)
+    rows = [(7, same), (7, same), (8, same), (None, same), (None, other), (None, other), (9, words(3, 50)), (9, words(4, 50))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in near_duplicates.one_of_each_group(df).collect()]
+    assert sorted(kept, key=str) == sorted([(7, same), (None, other), *rows[-2:]], key=str)
+
+
 def test_repeats_equal_brute_force(docs, texts):
     data = {i: (t or "").encode() for i, t, *_ in texts}
     count = Counter(d[k : k + 200] for d in data.values() for k in range(len(d) - 199))
