@@ -191,7 +191,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return index.select("bundle").distinct().mapInArrow(read, schema)
+    bundles = index.select("bundle").distinct()
+    return bundles.repartition(max(bundles.count(), 1)).mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -143,6 +143,11 @@ def test_archives_round_trip(spark):
     assert fields["WARC-Record-ID"] == "<urn:page:3>" and block.endswith("ünlike".encode())
 
 
+def test_archives_are_read_side_by_side(spark):
+    index = spark.createDataFrame([(f"pages-{k % 40}",) for k in range(400)], "bundle string")
+    assert archives.read_archives(index, "").rdd.getNumPartitions() == 40
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, words(i, 20 + i % 50), s) for s, n in (("a", 300), ("b", 900), (None, 100)) for i in range(n)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
