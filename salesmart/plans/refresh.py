@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 
 from salesmart.operators import marts, quality, staging
 from salesmart.operators.staging import DEFAULT_AS_OF
+from salesmart.plans.ingest import decoded_once
 from salesmart.plans.warehouse import Warehouse, new_version, with_retries
-from salesmart.sources.raw import RAW_TABLES, SHEETS, read_raw, read_table
+from salesmart.sources.raw import RAW_SCHEMAS, RAW_TABLES, SHEETS, read_table
+from salesmart.sources.workbook import scan_sheets, typed_sheet
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -90,12 +92,12 @@ def marts_refresh(spark: SparkSession, staged: dict[str, DataFrame]) -> DataFram
 
 
 class WarehouseRefresh:
-    """One daily refresh run, resumable by run_id."""
+    """One daily refresh run, resumable by run_id; raw_table gives the sheet of each raw table."""
 
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        raw_table: Callable[[str], DataFrame],
         as_of: str | dt.date = DEFAULT_AS_OF,
         run_id: str | None = None,
         on_step: Callable[[str, str, int], None] | None = None,
@@ -103,7 +105,7 @@ class WarehouseRefresh:
     ):
         self.spark = spark
         self.parallelism = parallelism
-        self.source_dir = source_dir
+        self.raw_table = raw_table
         self.as_of = staging.to_date(as_of)
         self.run_id = run_id or new_version()
         self.on_step = on_step
@@ -167,7 +169,7 @@ class WarehouseRefresh:
         counts = self._layer(
             done,
             "raw",
-            {n: (lambda n=n: read_table(self.spark, self.source_dir, n)) for n in RAW_TABLES},
+            {n: (lambda n=n: self.raw_table(n)) for n in RAW_TABLES},
         )
 
         raw = {name: self.wh.table("raw", name) for name in RAW_TABLES}
@@ -230,10 +232,33 @@ def warehouse_refresh(
     on_step: Callable[[str, str, int], None] | None = None,
 ) -> DataFrame:
     """Full daily refresh; returns (layer, table_name, row_count) per table."""
-    return WarehouseRefresh(spark, source_dir, as_of, run_id, on_step).run(fail_on_checks)
+    return WarehouseRefresh(
+        spark, lambda name: read_table(spark, source_dir, name), as_of, run_id, on_step
+    ).run(fail_on_checks)
 
 
-def sheet_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six sheets, keyed by workbook sheet name."""
-    raw = read_raw(spark, source_dir)
-    return {sheet: raw[table] for sheet, table in SHEETS.items()}
+def workbooks_to_marts(
+    spark: SparkSession,
+    folder: str,
+    as_of: str | dt.date = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    fail_on_checks: bool = False,
+    on_step: Callable[[str, str, int], None] | None = None,
+) -> DataFrame:
+    """Full daily refresh from a folder of workbooks.
+
+    All sheets are decoded in one pass, which a run that starts again under its
+    run_id does not repeat. Returns (layer, table_name, row_count,
+    failed_checks) per table; failed_checks counts the rules that rows of the
+    table break.
+    """
+    run_id = run_id or new_version()
+    schemas = {sheet: RAW_SCHEMAS[table] for sheet, table in SHEETS.items()}
+    decoded = decoded_once(spark, scan_sheets(spark, folder, schemas), run_id)
+    sheets = {table: typed_sheet(decoded, sheet, schemas[sheet]) for sheet, table in SHEETS.items()}
+    counts = WarehouseRefresh(spark, sheets.__getitem__, as_of, run_id, on_step).run(fail_on_checks)
+    report = Warehouse(spark).table("marts", "quality_report")
+    failed = report.groupBy(F.col("model").alias("table_name")).agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+    return counts.join(failed, "table_name", "left").select(
+        "layer", "table_name", "row_count", F.coalesce("failed_checks", F.lit(0).cast("long")).alias("failed_checks")
+    )

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import math
 import re
 import zipfile
@@ -31,7 +32,9 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.headers import colliding, normalize_header
@@ -205,11 +208,8 @@ def _convert(v, dtype: T.DataType):
     return v
 
 
-def sheet_rows(
-    data: bytes, sheet: str, schema: T.StructType, path: str = ""
-) -> Iterator[list]:
-    """Decode one sheet of one workbook into rows of Python values typed by `schema`."""
-    book = _Workbook(data)
+def _open_sheet(book: _Workbook, sheet: str, path: str) -> tuple[Iterator[list], list[str]]:
+    """A sheet's data rows and its column names, '' where the header is blank."""
     rows = book.rows(sheet)
     try:
         header = next(rows)
@@ -219,6 +219,14 @@ def sheet_rows(
     dup = colliding([n for n in names if n])
     if dup:
         raise WorkbookError(f"sheet {sheet!r} of {path}: colliding columns {sorted(dup)}")
+    return rows, names
+
+
+def sheet_rows(
+    data: bytes, sheet: str, schema: T.StructType, path: str = ""
+) -> Iterator[list]:
+    """Decode one sheet of one workbook into rows of Python values typed by `schema`."""
+    rows, names = _open_sheet(_Workbook(data), sheet, path)
     position = {n: i for i, n in enumerate(names) if n}
     missing = [f.name for f in schema.fields if f.name not in position]
     if missing:
@@ -295,8 +303,6 @@ def scan_sheets(
     doubles in shortest round-trip form and times to the microsecond, so
     `typed_sheet` restores them exactly.
     """
-    import json
-
     files = list_workbooks(spark, folder)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -321,8 +327,6 @@ TYPED_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat"
 
 def typed_sheet(decoded: DataFrame, sheet: str, schema: T.StructType) -> DataFrame:
     """One sheet's rows from `scan_sheets` output, typed by `schema`."""
-    from pyspark.sql import functions as F
-
     return (
         decoded.filter(F.col("sheet") == sheet)
         .select(F.from_json("payload", schema, TYPED_JSON).alias("r"))
@@ -330,5 +334,102 @@ def typed_sheet(decoded: DataFrame, sheet: str, schema: T.StructType) -> DataFra
     )
 
 
+def _value_type(v) -> str:
+    """The narrowest column type that holds a cell's value."""
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, float):
+        return "bigint" if v.is_integer() and abs(v) < 2**63 else "double"
+    return "timestamp_ntz" if isinstance(v, dt.datetime) else "string"
+
+
+def _whole_sheet(
+    data: bytes, sheet: str, declared: T.StructType, path: str
+) -> Iterator[dict[str, list]]:
+    """All columns of one sheet of one workbook, as `scan_whole_sheets` returns them."""
+    rows, names = _open_sheet(_Workbook(data), sheet, path)
+    types = {f.name: f.dataType for f in declared.fields}
+    missing = [n for n in types if n not in names]
+    if missing:
+        raise WorkbookError(f"sheet {sheet!r} of {path} lacks columns {missing}")
+    seen = {(i, n, types[n].simpleString() if n in types else None) for i, n in enumerate(names) if n}
+
+    def texts() -> Iterator[str]:
+        for row in rows:
+            cells = {}
+            for i, v in enumerate(row):
+                if _blank(v):
+                    continue
+                name = (names[i] if i < len(names) else "") or f"column_{i + 1}"
+                if name in types:
+                    v = _json_value(_convert(v, types[name]))
+                else:
+                    seen.add((i, name, _value_type(v)))
+                cells[name] = _convert(v, T.StringType())
+            if cells:
+                yield json.dumps(cells)
+
+    for batch in _batches(texts()):
+        yield {"cells": batch}
+    for position, name, value_type in sorted(seen, key=str):
+        yield {"position": [position], "column_name": [name], "value_type": [value_type]}
+
+
+def scan_whole_sheets(
+    spark: SparkSession, folder: str, declared: dict[str, T.StructType]
+) -> DataFrame:
+    """Every column of the sheets that `declared` names, from every workbook of a folder.
+
+    There are two kinds of rows. Those with cells hold a data row as JSON text,
+    column name to value text, blanks left out. The others tell what a workbook
+    has in a column: its position and one type of value, none for a blank one.
+    A declared column has its declared type. Values under a blank header belong
+    to column_<n>, counted from one.
+    """
+    files = list_workbooks(spark, folder)
+    kinds = pa.schema(
+        [("sheet", pa.string()), ("cells", pa.string()), ("position", pa.int32())]
+        + [("column_name", pa.string()), ("value_type", pa.string())]
+    )
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in (pair for batch in batches for pair in zip(batch["path"], batch["content"])):
+            for sheet, schema in declared.items():
+                for part in _whole_sheet(content.as_py(), sheet, schema, path.as_py()):
+                    n = len(next(iter(part.values())))
+                    part["sheet"] = [sheet] * n
+                    yield pa.RecordBatch.from_pydict({k: part.get(k, [None] * n) for k in kinds.names}, kinds)
+
+    return files.mapInArrow(
+        decode, "sheet string, cells string, position int, column_name string, value_type string"
+    )
+
+
+def column_types(decoded: DataFrame) -> dict[str, dict[str, str]]:
+    """For each sheet of `scan_whole_sheets` output its columns, in order, and their types.
+
+    A column has the type of all its values; whole and other numbers together
+    are double, other mixtures and columns without values string.
+    """
+    found = (
+        decoded.filter("cells IS NULL")
+        .groupBy("sheet", "column_name")
+        .agg(F.min("position").alias("position"), F.collect_set("value_type").alias("types"))
+    )
+    types: dict[str, dict[str, str]] = {}
+    for r in sorted(found.collect(), key=lambda r: (r.sheet, r.position, r.column_name)):
+        only = "double" if set(r.types) == {"bigint", "double"} else r.types[0] if len(r.types) == 1 else "string"
+        types.setdefault(r.sheet, {})[r.column_name] = only
+    return types
+
+
+def whole_sheet(decoded: DataFrame, sheet: str, types: dict[str, str]) -> DataFrame:
+    """One sheet's rows from `scan_whole_sheets` output, with columns of the given types."""
+    texts = T.StructType([T.StructField(n, T.StringType()) for n in types])
+    rows = decoded.filter((F.col("sheet") == sheet) & F.col("cells").isNotNull())
+    row = rows.select(F.from_json("cells", texts).alias("row"))
+    return row.select(*(F.col("row").getField(n).cast(t).alias(n) for n, t in types.items()))
+
+
 # The decoder runs inside tasks; send its code (and the header rule) with them.
 ship_by_value(__name__, "salesmart.functions.headers")
