@@ -77,6 +77,17 @@ def filter_period(calendar: DataFrame, year: int, quarter: int | None = None) ->
     return calendar.filter(period(year, quarter))
 
 
+def filter_calendar_range(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fact rows dated from the calendar's first day to its last.
+
+    Joining the fact to the same calendar gives the same rows with or without
+    this filter, but the range reaches the scan, which then skips other years.
+    The calendar is small; its two dates are read at once.
+    """
+    first, last = calendar.agg(F.min("date_key"), F.max("date_key")).first()
+    return fact.filter(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+
+
 # --- joins --------------------------------------------------------------------
 
 
@@ -176,7 +187,8 @@ def rolling_sum(value: str, partition: Sequence[str], order: Sequence[str], rows
 
 
 def sort_descending(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.desc(k) for k in keys])
+    """Largest first; NULLs come before all values."""
+    return df.orderBy(*[F.desc_nulls_first(k) for k in keys])
 
 
 def sort_ascending(df: DataFrame, keys: Sequence[str]) -> DataFrame:

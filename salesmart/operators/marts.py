@@ -143,7 +143,7 @@ DISTRIBUTOR_SUMMARY_COLUMNS = [
 
 def distributor_summary_order() -> list:
     """Newest month first, then the biggest revenue."""
-    return [F.desc("year"), F.desc("month"), F.desc("total_revenue_ngn")]
+    return [F.desc_nulls_first(c) for c in ("year", "month", "total_revenue_ngn")]
 
 
 def distributor_summary_unsorted(tx: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -169,6 +169,17 @@ def distributor_summary_unsorted(tx: DataFrame, distributors: DataFrame) -> Data
     )
 
 
+def distributor_revenue(tx: DataFrame, distributors: DataFrame) -> DataFrame:
+    """distributor_id and total_revenue_ngn of every row of the distributor mart.
+
+    Without the distinct count of transactions, one scan of the fact is enough.
+    """
+    months = tx.groupBy("distributor_id", year_of("transaction_date"), month_of("transaction_date"))
+    totals = months.agg(money_sum("revenue_ngn").alias("total_revenue_ngn"))
+    outlets = distributors.select("distributor_id")
+    return left_join_dimension(totals, outlets, "distributor_id").select("distributor_id", "total_revenue_ngn")
+
+
 def distributor_summary_mart(tx: DataFrame, distributors: DataFrame) -> DataFrame:
     """Distributor-month KPIs, newest month first, biggest revenue first.
 

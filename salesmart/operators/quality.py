@@ -9,12 +9,10 @@ The 38 declared rules are data (``RULES``). Four kinds exist:
 * relationships -- one violation per child row whose non-NULL key has no
   parent row.
 
-The report is one Spark plan: every table's not-null and accepted-value
-rules share a single aggregate over that table, and its unique and
-relationship rules share one GROUPING SETS aggregate counting rows per key
-value (relationship rules then anti-join those counts against the distinct
-parent keys), so each table is scanned twice at most and no check
-materialises its violating rows just to count them.
+The report is one Spark plan: all rules of a table are answered from one GROUPING
+SETS aggregate that counts rows per column and value, so each table is scanned
+once for its own rules and no check materialises its violating rows just to
+count them.
 """
 
 from __future__ import annotations
@@ -236,103 +234,99 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 REPORT_COLUMNS = ["model", "column_name", "check_name", "failures", "passed"]
 
 
-def key_counts(table: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows per non-NULL value of each listed column, from one scan.
+def value_counts(table: DataFrame, rules: list[Check]) -> DataFrame:
+    """Rows per value of each column that the rules name, from one scan of the table.
 
-    One GROUPING SETS aggregate serves every unique and relationship rule of a
-    table: rows are counted per (column, value) with map-side combining, and
-    the result is tagged with the column it belongs to. Values become text so
-    the sets share one schema.
+    Rows are counted by (column_name, value) with map-side combining; NULL
+    values count too. Values are text. Columns that only have to be filled are
+    not told apart by value, so an amount costs two groups instead of one for
+    each amount.
     """
-    columns = list(dict.fromkeys(columns))
-    grouped = table.groupingSets([[c] for c in columns], *columns).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    kinds: dict[str, set[str]] = {}
+    for r in rules:
+        kinds.setdefault(r.column, set()).add(r.kind)
+    texts = [
+        F.when(F.col(c).isNotNull(), F.lit("")) if found == {"not_null"} else _text(F.col(c))
+        for c, found in kinds.items()
+    ]
+    keys = [f"key_{i}" for i in range(len(texts))]
+    narrow = table.select(*[text.alias(key) for text, key in zip(texts, keys)])
+    grouped = narrow.groupingSets([[key] for key in keys], *keys).agg(
+        F.count(F.lit(1)).alias("n"), *[F.grouping(key).alias(f"without_{key}") for key in keys]
     )
-    # grouping_id sets a bit for every column that is not grouped; the grouped
-    # column is the one whose bit is clear.
-    width = len(columns)
-    tagged = None
-    for i, c in enumerate(columns):
-        gid = (1 << width) - 1 - (1 << (width - 1 - i))
-        part = grouped.filter((F.col("gid") == gid) & F.col(c).isNotNull()).select(
-            F.lit(c).alias("key_column"), F.col(c).cast("string").alias("key_value"), "n"
+    name = F.coalesce(*[F.when(F.col(f"without_{key}") == 0, F.lit(c)) for key, c in zip(keys, kinds)])
+    return grouped.select(name.alias("column_name"), F.coalesce(*keys).alias("value"), "n")
+
+
+def _rule_table(tables: dict[str, DataFrame], rules: list[Check]) -> DataFrame:
+    """The rules as rows: model, column_name, check_name, place."""
+    rows = [
+        F.struct(
+            F.lit(r.model).alias("model"),
+            F.lit(r.column).alias("column_name"),
+            F.lit(r.kind).alias("check_name"),
+            F.lit(i).alias("place"),
         )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged
+        for i, r in enumerate(rules)
+    ]
+    return tables[rules[0].model].sparkSession.range(1).select(F.inline(F.array(*rows)))
 
 
 def quality_report(tables: dict[str, DataFrame], models=None) -> DataFrame:
-    """One row per rule: model, column_name, check_name, failures, passed."""
+    """One row per rule: model, column_name, check_name, failures, passed.
+
+    Every rule follows from how many rows hold each value of its column, so a
+    table is read once, and once more if others refer to it.
+    """
     rules = _select(RULES, models)
-    order = {(r.model, r.column, r.kind): i for i, r in enumerate(RULES)}
-    parts: list[DataFrame] = []
-
-    for model in dict.fromkeys(r.model for r in rules):
-        fused = [r for r in rules if r.model == model and r.kind in ("not_null", "accepted_values")]
-        if fused:
-            exprs = []
-            for r in fused:
-                if r.kind == "not_null":
-                    n = F.count_if(F.col(r.column).isNull())
-                else:
-                    n = F.count_distinct(F.when(_outside(r), F.col(r.column)))
-                exprs.append(
-                    F.struct(
-                        F.lit(r.column).alias("column_name"),
-                        F.lit(r.kind).alias("check_name"),
-                        n.cast("bigint").alias("failures"),
-                    )
-                )
-            parts.append(
-                tables[model]
-                .agg(F.array(*exprs).alias("checks"))
-                .select(F.lit(model).alias("model"), F.explode("checks").alias("c"))
-                .select("model", "c.*")
-            )
+    counts = _union(
+        [
+            value_counts(tables[m], [r for r in rules if r.model == m]).select(F.lit(m).alias("model"), "*")
+            for m in dict.fromkeys(r.model for r in rules)
+        ]
+    )
 
-    for model in dict.fromkeys(r.model for r in rules):
-        keyed = [r for r in rules if r.model == model and r.kind in ("unique", "relationships")]
-        if not keyed:
-            continue
-        counts = key_counts(tables[model], [r.column for r in keyed])
-        for r in keyed:
-            values = counts.filter(F.col("key_column") == r.column).select(
-                F.col("key_value"), F.col("n")
-            )
-            if r.kind == "unique":
-                failures = values.filter(F.col("n") > 1).agg(F.count(F.lit(1)).alias("f"))
-            else:
-                parent_model, parent_col = r.parent
-                parents = (
-                    tables[parent_model]
-                    .select(F.col(parent_col).cast("string").alias("key_value"))
-                    .distinct()
-                )
-                failures = values.join(parents, "key_value", "left_anti").agg(
-                    F.coalesce(F.sum("n"), F.lit(0)).alias("f")
-                )
-            parts.append(
-                failures.select(
-                    F.lit(r.model).alias("model"),
-                    F.lit(r.column).alias("column_name"),
-                    F.lit(r.kind).alias("check_name"),
-                    F.col("f").cast("bigint").alias("failures"),
-                )
-            )
+    def of(r: Check) -> Column:
+        return (F.col("model") == r.model) & (F.col("column_name") == r.column)
 
-    report = _union(parts)
-    rank = F.create_map(
-        *[
-            x
-            for (m, c, k), i in order.items()
-            for x in (F.lit(f"{m}|{c}|{k}"), F.lit(i))
-        ]
+    outside = F.lit(False)
+    for r in rules:
+        if r.kind == "accepted_values":
+            accepted = [str(v).lower() if isinstance(v, bool) else str(v) for v in r.values]
+            outside = outside | (of(r) & ~F.col("value").isin(accepted))
+
+    related = [r for r in rules if r.kind == "relationships"]
+    known = F.lit(None)
+    if related:
+        names = {parent: ".".join(parent) for parent in dict.fromkeys(r.parent for r in related)}
+        parents = _union(
+            [
+                tables[m].select(F.lit(name).alias("parent"), _text(F.col(c)).alias("value"))
+                for (m, c), name in names.items()
+            ]
+        )
+        parent = F.coalesce(*[F.when(of(r), F.lit(names[r.parent])) for r in related])
+        parents = parents.distinct().withColumn("known", F.lit(True))
+        counts = counts.withColumn("parent", parent).join(parents, ["parent", "value"], "left")
+        known = F.col("known")
+
+    filled = F.col("value").isNotNull()
+    totals = counts.groupBy("model", "column_name").agg(
+        F.sum(F.when(~filled, F.col("n"))).alias("not_null"),
+        F.count_if(filled & (F.col("n") > 1)).alias("unique"),
+        F.count_if(filled & outside).alias("accepted_values"),
+        F.sum(F.when(filled & known.isNull(), F.col("n"))).alias("relationships"),
     )
-    key = F.concat_ws("|", "model", "column_name", "check_name")
+    failures = F.coalesce(
+        *[F.when(F.col("check_name") == k, F.col(k)) for k in ("not_null", "unique", "accepted_values", "relationships")],
+        F.lit(0),
+    ).cast("bigint")
     return (
-        report.withColumn("passed", F.col("failures") == 0)
-        .withColumn("_rule", rank[key])
-        .orderBy("_rule")
+        _rule_table(tables, rules)
+        .join(totals, ["model", "column_name"], "left")
+        .withColumn("failures", failures)
+        .withColumn("passed", F.col("failures") == 0)
+        .orderBy("place")
         .select(*REPORT_COLUMNS)
     )
 

@@ -30,6 +30,7 @@ from salesmart.functions.measures import (
     year_of,
 )
 from salesmart.functions.relational import (
+    filter_calendar_range,
     filter_period,
     grouped_avg,
     join_after_aggregate,
@@ -56,6 +57,11 @@ def daily_revenue(tx: DataFrame, key: str) -> DataFrame:
     return tx.groupBy(key, "transaction_date").agg(_dec_sum("revenue_ngn").alias("rev"))
 
 
+def daily_revenue_within(tx: DataFrame, key: str, calendar: DataFrame) -> DataFrame:
+    """daily_revenue of the days that a calendar of some period spans."""
+    return daily_revenue(filter_calendar_range(tx, calendar), key)
+
+
 def _with_calendar(daily: DataFrame, calendar: DataFrame, *cols: str) -> DataFrame:
     return join_calendar(daily, calendar, *cols)
 
@@ -68,11 +74,12 @@ def top_products(
     n: int = 5,
 ) -> DataFrame:
     """Top n product names by revenue in one calendar year."""
+    days = filter_period(calendar, year)
     joined = join_star_calendar(
-        daily_revenue(tx, "product_id"),
+        daily_revenue_within(tx, "product_id", days),
         products.select("product_id", "product_name"),
         "product_id",
-        filter_period(calendar, year),
+        days,
     )
     totals = joined.groupBy("product_name").agg(
         F.sum("rev").cast("double").alias("total_revenue")
@@ -93,12 +100,13 @@ def top_region_growth(
     The quarter is selected before the comparison, so its first month has no
     predecessor; growth compares with the previous month present.
     """
+    days = filter_period(calendar, year, quarter)
     monthly = (
         join_star_calendar(
-            daily_revenue(tx, "distributor_id"),
+            daily_revenue_within(tx, "distributor_id", days),
             distributors.select("distributor_id", "region"),
             "distributor_id",
-            filter_period(calendar, year, quarter),
+            days,
             "month",
         )
         .groupBy("region", "month")
@@ -202,7 +210,7 @@ def category_yoy_growth(
 ) -> DataFrame:
     """Revenue per category and calendar month, this year against the last."""
     cal = calendar.filter(F.col("year").isin(year - 1, year))
-    joined = _with_calendar(daily_revenue(tx, "product_id"), cal, "year", "month").join(
+    joined = _with_calendar(daily_revenue_within(tx, "product_id", cal), cal, "year", "month").join(
         products.select("product_id", "category"), "product_id"
     )
     zero = F.lit(0).cast(MONEY)
@@ -375,7 +383,7 @@ def top_products_per_category(
     """The k best-selling product ids of every category in one year."""
     cal = calendar.filter(F.col("year") == year)
     totals = (
-        _with_calendar(daily_revenue(tx, "product_id"), cal)
+        _with_calendar(daily_revenue_within(tx, "product_id", cal), cal)
         .join(products.select("product_id", "category"), "product_id")
         .groupBy("category", "product_id")
         .agg(F.sum("rev").alias("rev"))

@@ -325,7 +325,10 @@ def check_relationships(spark, source_dir) -> DataFrame:
 def quality_report(spark, source_dir, models=None) -> DataFrame:
     """Run the declared checks and publish the report; failures never raise here."""
     wh = Warehouse(spark)
-    report = quality.quality_report(Inputs(spark, source_dir).check_tables(), models)
+    i = Inputs(spark, source_dir)
+    tables = {name: i.staged(name) for name in staging.MODELS}
+    tables["distributor_summary_mart"] = marts.distributor_revenue(i.tx, i.distributors)
+    report = quality.quality_report(tables, models)
     wh.publish(report, "marts", "quality_report")
     return wh.table("marts", "quality_report")
 

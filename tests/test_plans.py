@@ -8,6 +8,7 @@ import io
 import pytest
 from tables import data_dir
 
+from salesmart.operators import marts, quality, staging
 from salesmart.plans import jobs
 
 REPORTS = [
@@ -65,3 +66,33 @@ def test_staging_filters_reach_the_scan(plans):
     assert "GreaterThan(quantity,0)" in plan
     read_schema = [l for l in plan.splitlines() if l.startswith("ReadSchema") and "transaction_id" in l][0]
     assert "notes" not in read_schema and "payment_method" not in read_schema
+
+
+def fact_scans(plan: str) -> int:
+    """How often a plan reads the sales fact."""
+    return sum(1 for line in plan.splitlines() if line.startswith("Location") and "raw_transactions.parquet" in line)
+
+
+def test_quality_report_reads_the_fact_twice(spark):
+    i = jobs.Inputs(spark, data_dir("sf0.001"))
+    tables = {name: i.staged(name) for name in staging.MODELS}
+    tables["distributor_summary_mart"] = marts.distributor_revenue(i.tx, i.distributors)
+    assert fact_scans(plan_of(quality.quality_report(tables))) == 2
+    assert fact_scans(plan_of(quality.quality_report(tables, ["stg_transactions"]))) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "first", "end"),
+    [
+        ("top_products", "2025-01-01", "2026-01-01"),
+        ("top_region_growth", "2025-07-01", "2025-10-01"),
+        ("top_products_per_category", "2025-01-01", "2026-01-01"),
+        ("category_yoy_growth", "2024-01-01", "2026-01-01"),
+    ],
+)
+def test_the_period_bounds_the_scan(plans, name, first, end):
+    filters = [line for line in plans[name].splitlines() if line.startswith("PushedFilters") and "quantity" in line]
+    assert filters
+    for line in filters:
+        assert f"GreaterThanOrEqual(transaction_date,{first}T00:00)" in line
+        assert f"LessThan(transaction_date,{end}T00:00)" in line

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from salesmart.functions import relational
 from salesmart.functions.headers import normalize_header, normalize_header_col
 from salesmart.operators import staging
 from salesmart.operators.schema_check import MissingColumns
@@ -191,3 +192,9 @@ def test_header_rule_examples():
     assert normalize_header("Revenue(NGN)") == "revenuengn"
     assert normalize_header("Discount (%)") == "discount_%"
     assert normalize_header("Pack  Size") == "pack__size"
+
+
+def test_descending_sort_puts_nulls_first(spark):
+    rows = spark.createDataFrame([(1, 2.0), (None, 1.0), (1, None), (3, 0.5)], "year long, revenue double")
+    found = relational.sort_descending(rows, ["year", "revenue"]).collect()
+    assert [tuple(r) for r in found] == [(None, 1.0), (3, 0.5), (1, None), (1, 2.0)]

@@ -131,10 +131,21 @@ def test_jdbc_round_trip_is_exact(spark):
 
 
 def test_range_predicates_cover_everything():
-    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2026, 1, 1)
-    preds = jdbc.range_predicates("d", lo, hi, 4)
+    cuts = [dt.datetime(2024, 7, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 7, 1)]
+    preds = jdbc.range_predicates("d", cuts)
     assert len(preds) == 4 and "IS NULL" in preds[0]
-    assert jdbc.range_predicates("q", 1, 100, 3)[1].startswith('"q" >= 34')
+    assert jdbc.range_predicates("q", [34, 67])[1] == '"q" >= 34 AND "q" < 67'
+    assert jdbc.range_predicates("q", []) == ['"q" IS NULL OR "q" IS NOT NULL']
+
+
+def test_a_stray_date_does_not_gather_all_rows_in_one_range(spark):
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 700).cast("int"))
+    dated = F.when(F.col("id") == 0, F.lit("1900-01-01").cast("date")).when(F.col("id") < 20, None).otherwise(day)
+    rows = spark.range(4000).select("id", dated.alias("day"))
+    back = jdbc.roundtrip(spark, rows, jdbc.EMBEDDED_URL, "stray_dates", "day", 8, {"driver": jdbc.EMBEDDED_DRIVER})
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * 4000 / 8
+    assert back.exceptAll(rows).isEmpty() and sum(sizes) == 4000
 
 
 def test_failed_build_keeps_previous_version(spark):
