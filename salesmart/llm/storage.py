@@ -10,6 +10,8 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +41,26 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write df once to shared storage and read it back, which cuts its lineage."""
-    folder = shared_folder(df.sparkSession, label)
+    return _stored_in(df, shared_folder(df.sparkSession, label))
+
+
+def _stored_in(df: DataFrame, folder: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As stored, but deleted at the end of the block, when what was made from it must be written."""
+    folder = shared_folder(df.sparkSession, label)
+    try:
+        yield _stored_in(df, folder)
+    finally:
+        context = df.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder or file address, and the path within it."""
     if uri.startswith("file:"):

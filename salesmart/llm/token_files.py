@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import OutputFile, file_system, shared_folder, stored
+from salesmart.llm.storage import OutputFile, file_system, shared_folder, stored_meanwhile
+from salesmart.llm.words import PieceTokenizer
 
 MODEL = "word_bpe_49k.json"
 END_ID = 2
@@ -33,59 +34,34 @@ HEAD = "<4sIQQ"
 MAGIC = b"VIDS"
 BLOCK_IDS = 1 << 20  # a block ends after the document that brings it to so many ids
 SLICE_BYTES = 4 << 20  # text tokenised at once
-KNOWN_WORDS = 1 << 19  # words whose ids a worker process remembers
 NULL_ID = -(1 << 63)  # stands for a null doc_id in the files
 #: The byte counts of the four ids that a control byte describes.
 COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
 
-class WordTokenizer:
-    """Token ids of many texts at once.
-
-    Where a tokenizer only uses white space to separate tokens, each distinct
-    word is encoded once and remembered; otherwise whole texts are encoded.
-    """
+class TextTokenizer:
+    """Token ids of many texts at once, whole text by whole text."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        apart = self._encode(["a", "b.", "a \n\t b."])
-        self.by_word = apart[0] + apart[1] == apart[2]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of texts (none null) in a row, and the number of each text's."""
-        if not self.by_word:
-            found = self._encode(texts.to_pylist())
-            return np.frombuffer(b"".join(found), np.uint32), np.array([len(x) // 4 for x in found], np.int64)
-        lists = pc.split_pattern_regex(texts, "[ \t-\r]+")
-        words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        new = [w for w in distinct if w not in self._known]
-        self._known.update(zip(new, self._encode(new), strict=True))
-        found = [self._known[w] for w in distinct]
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        counts = np.array([len(x) // 4 for x in found], np.int64)
-        at = words.indices.to_numpy()
-        each = counts[at]
-        ends = np.cumsum(each)
-        # Where each word's ids start, less where they go, repeated for each id.
-        shift = (np.cumsum(counts) - counts)[at] - (ends - each)
-        out = ids[np.repeat(shift, each) + np.arange(len(shift) and ends[-1])]
-        bounds = np.concatenate([[0], ends])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        return out, np.diff(bounds)
+        return [np.array(x.ids, np.uint32) for x in found]
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def tokenizer(path: str) -> PieceTokenizer | TextTokenizer:
+    return PieceTokenizer(path) if PieceTokenizer.fits(path) else TextTokenizer(path)
+
+
+def id_type(path: str) -> str:
+    """The narrowest little-endian number that holds every id of a tokenizer."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -100,29 +76,26 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFrame:
-    """doc_id and ids (little-endian 32-bit numbers) of every row of docs, end_id last."""
+    """doc_id and ids (little-endian numbers of id_type) of every row of docs, end_id last."""
+    kind = id_type(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _slices(whole, "text")):
-            ids, counts = tokenizer(path).encode(pc.fill_null(batch["text"], ""))
-            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(counts + 1)]) * 4
-            packed = pa.Array.from_buffers(
-                pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)]
-            )
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], packed.cast(pa.binary())], ["doc_id", "ids"])
+            found = tokenizer(path).encode(pc.fill_null(batch["text"], "").to_pylist())
+            packed = [np.append(ids, np.uint32(end_id)).astype(kind).tobytes() for ids in found]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def rank_ids(tokens: DataFrame) -> np.ndarray:
+def rank_ids(tokens: DataFrame, kind: str = "<u4") -> np.ndarray:
     """Ids from the most to the least frequent in the corpus; as many as the vocabulary has at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), kind))
                 if len(found) > len(total):
                     total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
                 total[: len(found)] += found
@@ -152,13 +125,13 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return ranks
 
 
-def write_token_files(tokens: DataFrame, folder: str) -> list[tuple[str, int]]:
-    """Write tokens (doc_id, ids) in ascending doc_id order, null first.
+def write_token_files(tokens: DataFrame, folder: str, kind: str = "<u4") -> list[tuple[str, int]]:
+    """Write tokens (doc_id, ids as numbers of this kind) in ascending doc_id order, null first.
 
     Returns each file's name and number of ids, in order. Rows that repeat a
     doc_id are each written, ordered by their ids.
     """
-    by_rank = rank_ids(tokens)
+    by_rank = rank_ids(tokens, kind)
     ranks_file = OutputFile(folder, "ranks.bin")
     ranks_file.write(by_rank.astype("<u4").tobytes())
     ranks_file.close()
@@ -186,7 +159,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> list[tuple[str, int]]:
             for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
                 out = out or OutputFile(folder, name)
                 docs.append(NULL_ID if doc is None else doc)
-                rows.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                rows.append(np.frombuffer(ids.as_buffer(), kind))
                 held, total = held + len(rows[-1]), total + len(rows[-1])
                 if held >= BLOCK_IDS:
                     flush()
@@ -255,7 +228,8 @@ def tokens_of(docs: DataFrame, model_path: str | None = None, end_id: int = END_
     spark = docs.sparkSession
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     folder = shared_folder(spark, "token-files")
-    files = write_token_files(stored(tokenize(docs, path, end_id), "token-ids"), folder)
+    with stored_meanwhile(tokenize(docs, path, end_id), "token-ids") as tokens:
+        files = write_token_files(tokens, folder, id_type(path))
     return read_token_files(spark, folder, files)
 
 
