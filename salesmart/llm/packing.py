@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +36,7 @@ from salesmart.llm.storage import stored
 
 MODEL = "byte_bpe_50k"
 #: How the model splits texts before it looks for tokens.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"""
 SPECIAL = {"<|endoftext|>": 50256}
 END_ID = 0
 CAPACITY = 2048
@@ -226,17 +227,16 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = Plan(histogram)
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    kept = [f for f in pieces.schema if f.name not in ("task", "nth")]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = plan.locate(batch["length"].to_numpy(), batch["number"].to_numpy())
-            columns = [*(batch[f.name] for f in kept), *map(pa.array, found)]
-            yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), "sequence_id", "offset"])
+    # Only two numbers of each piece go through Python, not its ids.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        sequence, offset = plan.locate(length.to_numpy(), number.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
-    numbered = pieces.join(firsts, ["length", "task"]).withColumn("number", F.col("first") + F.col("nth"))
-    return numbered.select(*(f.name for f in kept), "number").mapInArrow(run, f"{schema}, sequence_id long, offset long")
+    kept = [name for name in pieces.columns if name not in ("task", "nth")]
+    numbered = pieces.join(firsts, ["length", "task"]).withColumn("place", place("length", F.col("first") + F.col("nth")))
+    return numbered.select(*kept, "place.*")
 
 
 def packed_sequences(
