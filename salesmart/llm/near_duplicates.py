@@ -26,7 +26,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.graph import component_roots
@@ -221,13 +221,20 @@ def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     Of rows that repeat this id one stays, and a row without an id only if no
     row of its group has one.
     """
-    numbered = docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row"))
-    numbered = stored(numbered, "numbered-documents")
-    doc_id = F.col("document.doc_id")
-    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")
-    groups = near_duplicate_groups(numbered.select(order.alias("doc_id"), "document.text"), words, max_bits)
-    chosen = groups.select("component_id.row").distinct()
-    return numbered.join(chosen, "row", "left_semi").select("document.*")
+
+    def name(text: Column, doc_id: Column) -> Column:
+        text = F.md5(F.coalesce(text, F.lit("")))
+        return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), text.alias("text"))
+
+    named = docs.select(name(F.col("text"), F.col("doc_id")).alias("doc_id"), "text")
+    groups = near_duplicate_groups(named, words, max_bits).where("doc_id = component_id")
+    chosen = stored(groups.groupBy(F.col("doc_id").alias("name")).count(), "chosen-documents")
+    own_name = name(docs["text"], docs["doc_id"])
+    once, more = (docs.join(chosen.where(which), own_name == chosen["name"], "left_semi") for which in ("count = 1", "count > 1"))
+    # Only rows that share both id and text have to be brought together.
+    row = F.struct(*(more[c] for c in more.columns))
+    first = more.groupBy(F.col("doc_id"), F.md5(F.coalesce("text", F.lit("")))).agg(F.first(row).alias("row_kept"))
+    return once.union(first.select("row_kept.*"))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
