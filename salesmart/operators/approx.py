@@ -73,10 +73,12 @@ def approx_top_products(tx: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_rows") >= threshold)
 
 
-def sample_transactions(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability `fraction`.
+def sample_stored_rows(stored: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Sample of a table as read from its files: each row kept independently with probability `fraction`.
 
-    Reproducible for the same seed and input layout; every month's share
-    follows the same per-row probability, so months are sampled in proportion.
+    A row is drawn by its file and its place there, so the same files and seed
+    give the same rows however Spark splits the files into tasks.
     """
-    return tx.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    steps = 1_000_000_000
+    return stored.filter(F.pmod(drawn, F.lit(steps)) < round(fraction * steps))

@@ -462,7 +462,10 @@ def approx_top_products(spark, source_dir, share: float = 0.01) -> DataFrame:
 
 
 def sample_transactions(spark, source_dir, fraction: float = 0.01, seed: int = 42):
-    return approx.sample_transactions(Inputs(spark, source_dir).tx, fraction, seed)
+    """Sample of the staged transactions; staging judges each row alone, so raw rows can be drawn."""
+    i = Inputs(spark, source_dir)
+    drawn = approx.sample_stored_rows(i.raw["raw_transactions"], fraction, seed)
+    return staging.stage("stg_transactions", drawn, i.as_of)
 
 
 def salesperson_revenue_forecast(spark, source_dir, horizon: int = 3) -> DataFrame:

@@ -95,6 +95,18 @@ def test_sample_is_reproducible_and_proportional(spark):
     assert a.exceptAll(tx).count() == 0
 
 
+def test_sample_does_not_depend_on_file_splits(spark):
+    def sample() -> list:
+        return sorted(map(tuple, jobs.sample_transactions(spark, data_dir("sf0.1")).collect()), key=str)
+
+    whole = sample()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert sample() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_surrogate_keys(spark):
     folder = data_dir("odd")
     fact = jobs.keyed_star_schema(spark, folder)
