@@ -17,10 +17,6 @@ MONEY = "decimal(18,4)"
 # For amounts that are sums already.
 TOTAL = "decimal(38,4)"
 
-# Means of percentages are accumulated on values rounded to a millionth of a
-# percent, which makes them reproducible whatever the partitioning.
-MEAN_SCALE = "decimal(24,6)"
-
 UNKNOWN = "Unknown"
 
 
@@ -33,11 +29,6 @@ def money_sum(c: str | Column, kind: str = MONEY) -> Column:
     return F.sum(col(c).cast(kind)).cast("double")
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of a percentage column, reproducible across partitionings."""
-    return F.sum(col(c).cast(MEAN_SCALE)).cast("double") / F.count(col(c))
-
-
 def fill_unknown(c: str | Column) -> Column:
     """NULL text becomes 'Unknown'; other text passes untouched."""
     return F.coalesce(col(c), F.lit(UNKNOWN))

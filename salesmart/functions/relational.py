@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.measures import as_date, exact_mean, money_sum
+from salesmart.functions.exact import exact_mean
+from salesmart.functions.measures import as_date, money_sum
 
 
 def _all(preds: Sequence[Column]) -> Column:
@@ -166,7 +167,7 @@ def count_rows(df: DataFrame, keys: Sequence) -> DataFrame:
 def grouped_avg(df: DataFrame, key: str | Sequence, measure: str, name: str) -> DataFrame:
     """Unweighted mean of a percentage per key, reproducible across partitionings."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(exact_mean(measure).alias(name))
+    return exact_mean(df, keys, measure, name)
 
 
 # --- windows ------------------------------------------------------------------

@@ -1,5 +1,5 @@
 SELECT s.salesperson_name,
-       CAST(sum(CAST(t.achievement_pct AS DECIMAL(24,6))) AS DOUBLE) / count(t.achievement_pct)
+       fsum(t.achievement_pct) / count(t.achievement_pct)
          AS avg_achievement_pct
 FROM stg_monthly_targets t
 JOIN stg_salespersons s ON t.salesperson_id = s.salesperson_id

@@ -12,8 +12,7 @@
     FROM region_months
 )
 SELECT region,
-       CAST(sum(CAST(CASE WHEN previous <> 0 THEN (revenue - previous) / previous * 100 END
-                     AS DECIMAL(24,6))) AS DOUBLE)
+       fsum(CASE WHEN previous <> 0 THEN (revenue - previous) / previous * 100 END)
          / count(CASE WHEN previous <> 0 THEN 1 END) AS avg_growth_pct
 FROM growth
 GROUP BY region

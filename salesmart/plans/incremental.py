@@ -5,14 +5,14 @@ sales months holding their old or new versions can change in the mart. The
 refresh therefore:
 
 1. merges just the delivered ids (base rows and earlier deliveries semi-joined
-   to them) to find the months their versions lived in before and after;
+   to them) and stages them, to find the months their versions count in before
+   and after; versions that staging rejects touch no month;
 2. turns those months -- a set bounded by the calendar, not by the data --
    into ``transaction_date`` range predicates, which reach the parquet scan;
 3. re-merges only the ids that have any version in those months, recomputes
-   the mart for those months and overwrites just their partitions of the
+   the mart for those months and replaces just their partitions of the
    stored mart (partitioned by year and month); other months keep their
-   files. Should a touched month lose all its rows, a complete new version is
-   published instead, since a partition overwrite cannot express "empty".
+   files, and a touched month that lost all its rows loses its partition.
 
 The result equals a full rebuild. Applied batch ids are logged with
 the source, so delivering the same feed again is a no-op.
@@ -35,15 +35,17 @@ PARTITIONS = ["year", "month"]
 APPLIED = ("marts", "applied_deliveries")
 
 
+def _staged(merged: DataFrame, as_of) -> DataFrame:
+    return staging.stage("stg_transactions", merged.drop("delivered_at"), as_of)
+
+
 def _mart(merged: DataFrame, distributors: DataFrame, as_of) -> DataFrame:
-    staged = staging.stage("stg_transactions", merged.drop("delivered_at"), as_of)
-    return marts.distributor_summary_unsorted(staged, distributors)
+    return marts.distributor_summary_unsorted(_staged(merged, as_of), distributors)
 
 
 def _stored(wh: Warehouse) -> DataFrame:
     """The stored mart in its published column order (partition columns move last on disk)."""
-    stored = wh.table(*MART).withColumns({c: F.col(c).cast("bigint") for c in PARTITIONS})
-    return stored.select(*marts.DISTRIBUTOR_SUMMARY_COLUMNS)
+    return wh.table(*MART).select(*marts.DISTRIBUTOR_SUMMARY_COLUMNS)
 
 
 def _month_ranges(months: list[tuple[int, int]]) -> Column:
@@ -66,11 +68,8 @@ def _candidates(base: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _months_of(merged: DataFrame) -> DataFrame:
-    return merged.filter(F.col("transaction_date").isNotNull()).select(
-        F.year("transaction_date").cast("bigint").alias("year"),
-        F.month("transaction_date").cast("bigint").alias("month"),
-    )
+def _months_of(staged: DataFrame) -> DataFrame:
+    return staged.select(F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"))
 
 
 def incremental_marts_refresh(
@@ -111,7 +110,7 @@ def incremental_marts_refresh(
     prior_ids = prior.join(ids, "transaction_id", "left_semi")
     before, _ = feed_ops.merge_latest(base_ids, prior_ids)
     after, _ = feed_ops.merge_latest(base_ids, prior_ids.unionByName(pending))
-    touched = _months_of(before).unionByName(_months_of(after)).distinct()
+    touched = _months_of(_staged(before, as_of).unionByName(_staged(after, as_of))).distinct()
     months = [(r.year, r.month) for r in touched.collect()]
     now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     new_log = pending.select(F.lit(source).alias("source"), "batch_id").distinct().select(
@@ -132,14 +131,6 @@ def incremental_marts_refresh(
         everything.join(candidate_ids, "transaction_id", "left_semi"),
     )
     recomputed = _mart(merged.filter(in_months), distributors, as_of)
-    written = [(r.year, r.month) for r in recomputed.select("year", "month").distinct().collect()]
-    if set(written) == set(months):
-        # Every touched month still has rows: rewrite just those partitions.
-        wh.replace_partitions(recomputed, *MART, PARTITIONS)
-    else:
-        # A touched month lost all its rows; publish a complete new version.
-        month_keys = spark.createDataFrame(months, "year bigint, month bigint")
-        kept = _stored(wh).join(month_keys, ["year", "month"], "left_anti")
-        wh.publish(kept.unionByName(recomputed), *MART, partition_by=PARTITIONS)
+    wh.replace_partitions(recomputed, *MART, PARTITIONS, emptied=months)
     wh.publish(log.unionByName(new_log), *APPLIED)
     return _stored(wh).orderBy(*marts.distributor_summary_order())

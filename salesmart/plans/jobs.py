@@ -506,15 +506,8 @@ def partitioned_fact_write(spark, source_dir) -> DataFrame:
     tx = Inputs(spark, source_dir).tx.withColumn(
         "year", F.year("transaction_date").cast("bigint")
     ).withColumn("month", F.month("transaction_date").cast("bigint"))
-    wh.overwrite_partitions(tx, "staging", "stg_transactions_by_month", ["year", "month"])
-    written = wh.table("staging", "stg_transactions_by_month")
-    written = written.withColumns({c: F.col(c).cast("bigint") for c in ("year", "month")})
-    touched = tx.select("year", "month").distinct()
-    return (
-        written.join(touched, ["year", "month"], "left_semi")
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    written = wh.replace_partitions(tx, "staging", "stg_transactions_by_month", ["year", "month"])
+    return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # --- refresh jobs ---------------------------------------------------------

@@ -1,4 +1,4 @@
 SELECT salesperson_id,
-       CAST(sum(CAST(achievement_pct AS DECIMAL(24,6))) AS DOUBLE) / count(achievement_pct)
+       fsum(achievement_pct) / count(achievement_pct)
          AS avg_achievement_pct
 FROM stg_monthly_targets GROUP BY salesperson_id

@@ -15,6 +15,11 @@ and readable, and a rerun simply writes another version, so reruns are
 idempotent. Superseded version folders are kept; retiring them is left to the
 operator's storage retention policy.
 
+A partitioned table keeps its partitions in the catalog, each with a version
+folder of its own. Replacing some partitions writes them to a new folder and
+points just their catalog entries at it, so a reader sees the old or the new
+rows of each partition, and files that a running query reads stay in place.
+
 The warehouse root comes from the session: ``salesmart.warehouse.dir`` if
 set, else a folder inside the cluster's shared ``spark.checkpoint.dir``,
 else the session's ``spark.sql.warehouse.dir``.
@@ -25,13 +30,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "marts")
+# How folders and the catalog write a partition key without a value.
+NO_VALUE = ("__HIVE_DEFAULT_PARTITION__", "null")
 T = TypeVar("T")
 
 
@@ -104,40 +112,27 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{layer}.{name}")
 
-    def point(
-        self, layer: str, name: str, location: str, partitioned: bool = False
-    ) -> None:
-        """Make `<layer>.<name>` read from `location` (one catalog operation)."""
+    def point(self, layer: str, name: str, location: str) -> None:
+        """Make `<layer>.<name>` read from `location` (one catalog operation).
+
+        A table that exists gets the folder's columns first: should the switch
+        stop there, the old files still read, with NULL in added columns.
+        """
         self.ensure_namespace(layer)
         qualified = f"{layer}.{name}"
         if self.exists(layer, name):
+            self._set_columns(layer, name, self.spark.read.parquet(location).schema)
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            self._set_columns(layer, name, location)
-        elif partitioned:
-            # Partitions are found by listing the table's folder, not kept in
-            # the catalog: a catalog entry would outlive its folder when a new
-            # version drops a partition, and keep serving the old files.
-            key = "spark.sql.hive.manageFilesourcePartitions"
-            previous = self.spark.conf.get(key, None)
-            self.spark.conf.set(key, "false")
-            try:
-                self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-            finally:
-                if previous is None:
-                    self.spark.conf.unset(key)
-                else:
-                    self.spark.conf.set(key, previous)
         else:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
-    def _set_columns(self, layer: str, name: str, location: str) -> None:
-        """Give a published table the columns that its new folder has.
+    def _set_columns(self, layer: str, name: str, found: StructType) -> None:
+        """Give a published table the columns that its new version has.
 
         The table stays readable meanwhile. SQL can only add columns, so the
         catalog is told directly.
         """
-        found = self.spark.read.parquet(location).schema
         if found.simpleString() == self.table(layer, name).schema.simpleString():
             return
         catalog = self.spark._jsparkSession.sharedState().externalCatalog()
@@ -153,53 +148,74 @@ class Warehouse:
     ) -> int:
         """Write a complete new version of a table, then switch readers to it.
 
-        Returns the number of rows written, counted while writing.
+        Returns the number of rows written, counted while writing. A
+        partitioned table switches partition by partition.
         """
-        location = f"{self.path(layer, name)}/v-{new_version()}"
         obs = Observation(f"rows_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists"
-        )
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        self.point(layer, name, location, partitioned=bool(partition_by))
+            before = self.partitions(layer, name) if self.exists(layer, name) else set()
+            self.replace_partitions(counted, layer, name, partition_by, emptied=before)
+        else:
+            location = f"{self.path(layer, name)}/v-{new_version()}"
+            counted.write.mode("errorifexists").parquet(location)
+            self.point(layer, name, location)
         return int(obs.get["rows"])
 
-    def location(self, layer: str, name: str) -> str:
-        """The folder the catalog table currently reads."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").collect()
-        return next(r.data_type for r in rows if r.col_name == "Location")
+    def partitions(self, layer: str, name: str) -> set[tuple[int | None, ...]]:
+        """The key values of a partitioned table's partitions."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {layer}.{name}").collect()
+        values = [[part.split("=", 1)[1] for part in r.partition.split("/")] for r in shown]
+        return {tuple(None if v in NO_VALUE else int(v) for v in row) for row in values}
 
     def replace_partitions(
-        self, df: DataFrame, layer: str, name: str, partition_by: list[str]
-    ) -> None:
-        """Overwrite, in place, the partitions of a published table present in `df`.
-
-        Dynamic partition overwrite: every other partition keeps its files.
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: list[str],
+        emptied: Iterable[tuple[int | None, ...]] = (),
+    ) -> DataFrame:
+        """Replace the partitions present in `df`; the others keep their files.
+
+        Partition keys are whole numbers. Those in `emptied` that `df` has no
+        rows for leave the table. The table is made if it doesn't exist.
+        Returns the rows written, read back from their new files.
         """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.location(layer, name))
-        )
-        self.spark.sql(f"REFRESH TABLE {layer}.{name}")
-
-    def overwrite_partitions(
-        self, df: DataFrame, layer: str, name: str, partition_by: list[str]
-    ) -> None:
-        """Replace only the partitions present in `df` of a partitioned table.
+        location = f"{self.path(layer, name)}/v-{new_version()}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        data = [f for f in df.schema if f.name not in partition_by]
+        schema = StructType(data + [df.schema[k] for k in partition_by])
+        written = self.spark.read.schema(schema).parquet(location)
+        found = {tuple(r) for r in written.select(*partition_by).distinct().collect()}
 
-        The table keeps one fixed folder; partitions the input does not touch
-        keep their files. Spark stages the new partitions and swaps each one
-        in when the job commits.
-        """
-        location = f"{self.path(layer, name)}/current"
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(location)
-        )
-        self.point(layer, name, location, partitioned=True)
+        table = f"{layer}.{name}"
+        self.ensure_namespace(layer)
+        if self.exists(layer, name):
+            self._set_columns(layer, name, schema)
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            keys = ", ".join(f"`{k}`" for k in partition_by)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({keys}) "
+                f"LOCATION '{self.path(layer, name)}'"
+            )
+
+        def spec(values: tuple) -> str:
+            pairs = (f"`{k}`={'null' if v is None else v}" for k, v in zip(partition_by, values))
+            return f"PARTITION ({', '.join(pairs)})"
+
+        def folder(values: tuple) -> str:
+            pairs = (f"{k}={NO_VALUE[0] if v is None else v}" for k, v in zip(partition_by, values))
+            return f"'{location}/{'/'.join(pairs)}'"
+
+        present = self.partitions(layer, name)
+        for values in found & present:
+            self.spark.sql(f"ALTER TABLE {table} {spec(values)} SET LOCATION {folder(values)}")
+        if added := found - present:
+            new = " ".join(f"{spec(v)} LOCATION {folder(v)}" for v in added)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {new}")
+        if gone := (set(emptied) - found) & present:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(spec, gone))}")
+        self.spark.sql(f"REFRESH TABLE {table}")
+        return written

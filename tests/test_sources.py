@@ -179,6 +179,28 @@ def test_replace_partitions_keeps_the_others(spark):
     assert got == [(0, 0), (0, 2), (0, 4), (1, 100), (1, 101)]
 
 
+def test_running_readers_survive_a_replaced_partition(spark):
+    wh = Warehouse(spark)
+    rows = spark.range(6).select("id", (F.col("id") % 3).alias("month"))
+    wh.publish(rows, "marts", "reader_probe", partition_by=["month"])
+    reader = wh.table("marts", "reader_probe").rdd
+    assert reader.getNumPartitions() > 0  # its files are chosen before the change
+    new = spark.createDataFrame([(70, 1), (71, None)], "id long, month long")
+    wh.replace_partitions(new, "marts", "reader_probe", ["month"], emptied=[(0,), (1,)])
+    assert sorted(r.id for r in reader.collect()) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r.id for r in wh.table("marts", "reader_probe").collect()) == [2, 5, 70, 71]
+
+
+def test_a_partitioned_table_takes_new_columns(spark):
+    wh = Warehouse(spark)
+    rows = spark.range(4).select("id", (F.col("id") % 2).alias("month"))
+    wh.publish(rows, "marts", "wider_probe", partition_by=["month"])
+    wider = spark.sql("SELECT 9L AS id, 'x' AS note, 1L AS month")
+    wh.replace_partitions(wider, "marts", "wider_probe", ["month"])
+    got = {(r.id, r.note) for r in wh.table("marts", "wider_probe").collect()}
+    assert got == {(0, None), (2, None), (9, "x")}
+
+
 def test_task_code_needs_no_install_on_executors(tmp_path):
     """Executors get the decoder's code with each task, not from an installed package."""
     import subprocess
