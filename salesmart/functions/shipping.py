@@ -1,7 +1,6 @@
 """Making task-side Python code available on executors without installing it.
 
-Functions that run inside Spark tasks (the workbook decoder, the per-id
-streaming state function) are pickled by reference by default, which means
+Functions that run inside Spark tasks (the workbook decoder) are pickled by reference by default, which means
 every executor must be able to import this package. Registering their
 modules for pickling by value sends the code itself with each task instead,
 so a job runs on a cluster where only PySpark is installed.

@@ -165,24 +165,3 @@ def conflicting_versions(base: DataFrame, feed: DataFrame, conflicted: DataFrame
         )
         .dropDuplicates(TRANSACTION_COLUMNS + ["delivered_at"])
     )
-
-
-def touched_months(before: DataFrame, after: DataFrame, feed: DataFrame) -> DataFrame:
-    """Sales months that a delivery can change: old and new months of its ids.
-
-    Only ids present in the delivery can change, appear or disappear, so the
-    months to recompute are those of these ids before and after the merge.
-    """
-    ids = feed.filter(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-
-    def months(df: DataFrame) -> DataFrame:
-        return (
-            df.join(ids, "transaction_id", "left_semi")
-            .filter(F.col("transaction_date").isNotNull())
-            .select(
-                year_of("transaction_date").alias("year"),
-                month_of("transaction_date").alias("month"),
-            )
-        )
-
-    return months(before).unionByName(months(after)).distinct()

@@ -539,7 +539,7 @@ def warehouse_refresh(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 FEED_AS_OF = dt.date(2026, 1, 31)
 # Bumped whenever a stream's state layout changes, so a new layout starts
 # from fresh checkpoints instead of failing on old state.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 
 def _stream_dir(spark, name: str, source_dir: str, as_of=FEED_AS_OF) -> str:

@@ -6,12 +6,9 @@ independent of how the feed was cut into micro-batches and survives stops
 and restarts:
 
 * appends go to Spark's file sink, whose commit log makes them exactly once;
-* the latest version of each transaction is kept per id in Spark's state
-  store (``applyInPandasWithState``); only ids that arrive are touched, and
-  their new status is appended to an epoch-committed change log;
-* running totals are kept by a ``foreachBatch`` sink in epoch-versioned
-  folders (``EpochState``), merged idempotently, so a replayed micro-batch is
-  never counted twice;
+* the table of latest versions and the running totals are kept by
+  ``foreachBatch`` sinks in epoch-versioned folders (``EpochState``), merged
+  idempotently, so a replayed micro-batch is never counted twice;
 * redelivered rows are dropped by Spark's streaming de-duplication keyed on
   every feed column. No watermark bounds that state: deliveries can arrive
   far out of order, and a watermark would silently drop a late first copy.
@@ -26,14 +23,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmart.functions.measures import MONEY, as_date, month_of, year_of
 from salesmart.operators.feed import FEED_COLUMNS
 from salesmart.operators.staging import kept_flag, rejection_reason, transaction_columns
 from salesmart.sources.raw import FEED_SCHEMA
-from salesmart.functions.shipping import ship_by_value
-from salesmart.streaming.state import EpochLog, EpochState
+from salesmart.streaming.state import EpochState
 
 
 def exact_path_glob(path: str) -> str:
@@ -111,58 +106,22 @@ def run_feed_ingest(spark: SparkSession, source: str, out_dir: str, **options) -
 # --- stream_upsert_latest --------------------------------------------------
 
 FEED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
-CHANGE_SCHEMA = "transaction_id string, payload string, n_versions bigint"
-VERSION_STATE = "latest_us bigint, versions string"
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+LATEST_SCHEMA = f"{FEED_DDL}, conflicting boolean"
 
 
-def version_payload() -> Column:
-    """The 18 feed columns as canonical JSON text: equal rows give equal text.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Per id the different rows of its latest delivery; `conflicting` if there are several.
 
-    Doubles get +0.0 so that -0.0 and 0.0 (equal values) print alike.
+    All steps group by the id, so the rows are shuffled once.
     """
-    cols = [
-        (F.col(f.name) + F.lit(0.0)).alias(f.name)
-        if f.dataType.simpleString() == "double"
-        else F.col(f.name)
-        for f in FEED_SCHEMA.fields
-    ]
-    return F.to_json(F.struct(*cols), JSON_OPTIONS)
-
-
-def _latest_versions_step(key, batches, state):
-    """Per transaction id: keep the latest delivery's distinct versions.
-
-    The state holds the latest delivery time and the versions seen at it.
-    When they change, every current version is emitted with their count, so
-    the newest emission per id describes it completely.
-    """
-    import json
-
-    import pandas as pd
-
-    latest, versions = None, set()
-    if state.exists:
-        latest, stored = state.get
-        versions = set(json.loads(stored))
-    changed = False
-    for batch in batches:
-        for stamp, payload in zip(batch["stamp"], batch["payload"]):
-            stamp = int(stamp)
-            if latest is None or stamp > latest:
-                latest, versions, changed = stamp, {payload}, True
-            elif stamp == latest and payload not in versions:
-                versions.add(payload)
-                changed = True
-    if changed:
-        ordered = sorted(versions)
-        state.update((latest, json.dumps(ordered)))
-        yield pd.DataFrame(
-            {"transaction_id": key[0], "payload": ordered, "n_versions": len(ordered)}
-        )
+    same_id = Window.partitionBy("transaction_id")
+    newest = F.max("delivered_at").over(same_id)
+    return (
+        rows.select(*FEED_COLUMNS, newest.alias("_newest"))
+        .filter(F.col("delivered_at").eqNullSafe(F.col("_newest")))
+        .dropDuplicates(FEED_COLUMNS)
+        .select(*FEED_COLUMNS, (F.count(F.lit(1)).over(same_id) > 1).alias("conflicting"))
+    )
 
 
 def upsert_latest(
@@ -172,63 +131,33 @@ def upsert_latest(
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Keep each id's latest delivered versions in Spark's state store.
+    """Upsert every delivered transaction into a table of latest versions.
 
-    Work per micro-batch grows with the micro-batch, not with the table: the
-    stateful operator touches only the ids that arrive, and only their new
-    status is appended to the change log.
+    Only ids that arrive are compared; all others pass through a join against
+    those ids, which Spark broadcasts while they are few. Parquet has no rows
+    to update in place, so each micro-batch writes the table anew: let large
+    tables collect more files per trigger.
     """
-    rows = (
-        read_feed_stream(spark, source, max_files_per_trigger)
-        .filter(F.col("transaction_id").isNotNull())
-        .select(
-            "transaction_id",
-            F.unix_micros(F.col("delivered_at").cast("timestamp")).alias("stamp"),
-            version_payload().alias("payload"),
-        )
-    )
-    changes = rows.groupBy("transaction_id").applyInPandasWithState(
-        _latest_versions_step,
-        CHANGE_SCHEMA,
-        VERSION_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    log = EpochLog(spark, f"{out_dir}/latest_changes")
-    log.ensure()
-    writer = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/latest_versions")
-        .foreachBatch(lambda batch, epoch: log.write(batch, epoch))
-    )
-    return (writer.trigger(availableNow=True) if once else writer).start()
-
-
-def _newest_status(log: EpochLog) -> DataFrame:
-    """Each id's rows from the newest epoch that mentions it."""
-    changes = log.read(CHANGE_SCHEMA)
-    newest = F.max("epoch").over(Window.partitionBy("transaction_id"))
-    return changes.withColumn("_newest", newest).filter(F.col("epoch") == F.col("_newest")).drop(
-        "_newest"
-    )
+    table = EpochState(spark, f"{out_dir}/latest_versions")
+    table.ensure()
 
+    def apply(batch: DataFrame, epoch: int) -> None:
+        current = table.read(LATEST_SCHEMA, before_epoch=epoch)
+        arrived = batch.select("transaction_id").distinct()
+        touched = current.join(arrived, "transaction_id", "left_semi").select(*FEED_COLUMNS)
+        others = current.join(arrived, "transaction_id", "left_anti")
+        table.write(others.unionByName(latest_versions(touched.unionByName(batch))), epoch)
 
-def compact_latest(spark: SparkSession, out_dir: str) -> None:
-    """Fold the change log into one snapshot so reads stop growing with history."""
-    log = EpochLog(spark, f"{out_dir}/latest_changes")
-    current = _newest_status(log)
-    upto = current.agg(F.max("epoch")).first()[0]
-    if upto is not None:
-        log.compact(current, upto)
+    rows = read_feed_stream(spark, source, max_files_per_trigger)
+    named = rows.filter(F.col("transaction_id").isNotNull())
+    return _start(named, f"{out_dir}/_checkpoints/latest_versions", once, foreach_batch=apply)
 
 
 def current_latest(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(table, quarantine): the newest status of every id from the change log."""
-    current = _newest_status(EpochLog(spark, f"{out_dir}/latest_changes"))
-    rows = F.from_json("payload", FEED_SCHEMA, JSON_OPTIONS)
-    table = current.filter(F.col("n_versions") == 1).select(rows.alias("r")).select("r.*")
-    quarantine = current.filter(F.col("n_versions") > 1).select(rows.alias("r")).select("r.*")
-    return table, quarantine
+    """(table, quarantine): ids with one latest version, and all versions of the others."""
+    rows = EpochState(spark, f"{out_dir}/latest_versions").read(LATEST_SCHEMA)
+    table = rows.filter(~F.col("conflicting")).select(*FEED_COLUMNS)
+    return table, rows.filter("conflicting").select(*FEED_COLUMNS)
 
 
 def run_upsert_latest(spark: SparkSession, source: str, out_dir: str, **options) -> DataFrame:
@@ -414,7 +343,3 @@ def run_distributor_month_revenue(
 ) -> DataFrame:
     _run(distributor_month_revenue(spark, source, out_dir, as_of, **options))
     return read_distributor_month_revenue(spark, out_dir)
-
-
-# The per-id state function runs inside tasks; send its code with them.
-ship_by_value(__name__)

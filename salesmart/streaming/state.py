@@ -61,80 +61,3 @@ class EpochState:
         self.spark.createDataFrame([(epoch, path)], "epoch bigint, path string").coalesce(
             1
         ).write.mode("errorifexists").parquet(f"{self.root}/commits/{attempt}")
-
-
-class EpochLog:
-    """Append-only, epoch-committed change log written by a foreachBatch sink.
-
-    Each micro-batch's rows go to a folder of their own, then a commit record
-    names it. A replayed epoch writes a second folder; readers take exactly
-    one committed folder per epoch, so every epoch counts once.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._state = EpochState(spark, root)
-
-    def ensure(self) -> None:
-        """Empty commit records for epochs and snapshots, so reads find both."""
-        self._state.ensure()
-        marker = f"{self.root}/snapshot_commits/start-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([], "epoch bigint, path string").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(marker)
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        self._state.write(df, epoch)
-
-    def _snapshot(self) -> tuple[int, str] | None:
-        """The newest committed compaction snapshot, as (epoch, path)."""
-        try:
-            commits = self.spark.read.schema("epoch bigint, path string").parquet(
-                f"{self.root}/snapshot_commits/*"
-            )
-        except AnalysisException:
-            return None
-        row = commits.orderBy(F.desc("epoch"), F.desc("path")).first()
-        return (row["epoch"], row["path"]) if row else None
-
-    def read(self, schema: str) -> DataFrame:
-        """Committed rows with their epoch: the newest snapshot plus later epochs."""
-        snapshot = self._snapshot()
-        parts = []
-        after = -1
-        if snapshot is not None:
-            after, path = snapshot
-            parts.append(self.spark.read.schema(f"{schema}, epoch bigint").parquet(path))
-        commits = self._state._commits()
-        chosen = []
-        if commits is not None:
-            chosen = (
-                commits.filter(F.col("epoch") > after)
-                .groupBy("epoch")
-                .agg(F.max("path").alias("path"))
-                .collect()
-            )
-        parts += [
-            self.spark.read.schema(schema).parquet(r.path).withColumn("epoch", F.lit(r.epoch))
-            for r in chosen
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], f"{schema}, epoch bigint")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def compact(self, rows: DataFrame, upto_epoch: int) -> None:
-        """Store `rows` (with their epoch) as the log's state up to `upto_epoch`.
-
-        Readers then skip every epoch at or before it. The snapshot has its
-        own folders, so compaction can run while the stream keeps appending.
-        """
-        attempt = f"{upto_epoch}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/snapshots/{attempt}"
-        rows.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(upto_epoch, path)], "epoch bigint, path string").coalesce(
-            1
-        ).write.mode("errorifexists").parquet(f"{self.root}/snapshot_commits/{attempt}")

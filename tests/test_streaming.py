@@ -103,18 +103,24 @@ def test_feed_schema_matches_table(spark):
     assert feed.filter(F.col("delivered_at").isNull()).count() == 0
 
 
-def test_compaction_keeps_the_current_table(spark, scratch, split_feed):
-    landing = f"{scratch}/landing_compact"
-    out = f"{scratch}/stream_compact"
-    half = len(split_feed) // 2
-    _land(split_feed[:half], landing)
-    RUNS["stream_upsert_latest"](spark, landing, out)
-    before = rows_of(feed_stream.current_latest(spark, out)[0])
-    feed_stream.compact_latest(spark, out)
-    assert_same_rows(rows_of(feed_stream.current_latest(spark, out)[0]), before)
-    _land(split_feed, landing)
-    result = RUNS["stream_upsert_latest"](spark, landing, out)
-    assert_same_rows(rows_of(result), _expected("stream_upsert_latest"))
+def test_latest_versions_replace_earlier_ones_and_conflicts_are_set_aside(spark, scratch):
+    landing, out = f"{scratch}/landing_versions", f"{scratch}/stream_versions"
+    columns = ["transaction_id", "quantity", "delivered_at"]
+
+    def deliver(*rows):
+        """Made-up deliveries of (id, quantity, day)."""
+        values = [(i, q, dt.datetime(2025, 1, day)) for i, q, day in rows]
+        df = spark.createDataFrame(values, "transaction_id string, quantity long, delivered_at timestamp_ntz")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA if f.name not in columns]
+        df.select(*columns, *missing).coalesce(1).write.mode("append").parquet(landing)
+        table = feed_stream.run_upsert_latest(spark, landing, out)
+        held = feed_stream.current_latest(spark, out)[1]
+        return [sorted((r.transaction_id, r.quantity) for r in df.collect()) for df in (table, held)]
+
+    assert deliver(("a", 1, 2), ("a", 1, 2), ("b", 1, 2), (None, 1, 2)) == [[("a", 1), ("b", 1)], []]
+    assert deliver(("a", 9, 1), ("b", 2, 2), ("c", 1, 1)) == [[("a", 1), ("c", 1)], [("b", 1), ("b", 2)]]
+    assert deliver(("b", 3, 2)) == [[("a", 1), ("c", 1)], [("b", 1), ("b", 2), ("b", 3)]]
+    assert deliver(("b", 4, 3), ("c", 2, 4)) == [[("a", 1), ("b", 4), ("c", 2)], []]
 
 
 def test_feed_ingest_splits_every_row(spark, scratch, split_feed):
