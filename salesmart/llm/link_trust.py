@@ -24,7 +24,7 @@ RULES = [
     ("allow", "org", "/fr/"),
 ]
 DAMPING = 0.85  # share of a score that links pass on
-TURNS = 12  # after which what is still under way is small
+SETTLED = 1e-6  # scores are final once none grows by more between two writes
 STORE_EVERY = 4  # turns between writes of the scores, which keep plans short
 DISTRUST = 0.06  # least distrust of a blocked host; one with links to untrusted hosts only has 0.1275
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -57,6 +57,8 @@ def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     host's own seed counts 1 - DAMPING, and each turn adds what links bring:
     trust is split among the targets in proportion to n, and distrust is the
     mean over the source's pages. Untrusted hosts get no more from each other.
+    Turns go on until the scores settle; every turn damps what is under way, so
+    they do on any links.
     """
     total = links.groupBy("source").agg(F.sum("n").alias("total"))
     forward = links.join(total, "source").select(
@@ -71,13 +73,16 @@ def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     )
     steps = stored(forward.union(back), "host-links")
     start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("score")), "seed-hosts")
-    scores = start
-    for turn in range(0 if steps.isEmpty() else TURNS):
-        moved = scores.join(steps, ["kind", "host"])
-        moved = moved.select("kind", F.col("to").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        scores = start.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if turn % STORE_EVERY == STORE_EVERY - 1:
-            scores = stored(scores, "host-scores")
+    scores, growth = start, 0.0 if steps.isEmpty() else 1.0
+    while growth > SETTLED:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STORE_EVERY):
+            moved = scores.join(steps, ["kind", "host"])
+            moved = moved.select("kind", F.col("to").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
+            scores = start.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        grown = F.max(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        growth = scores.join(before, ["kind", "host"], "left").agg(grown).first()[0] or 0.0
     of = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
     return scores.groupBy("host").agg(*of.values())
 

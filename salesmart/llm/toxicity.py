@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from salesmart.llm.language import held_out
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000  # labelled texts to learn from, about
+SAMPLE_CHARS = 100_000  # longest text to learn from, which bounds the sample's size; all are scored
 STEM = 4  # letters of the shortest stem
 LONGEST = 12  # and of the longest
-TERMS = 2000  # stems and phrases kept at most
 LEAST_WEIGHT = 2.0  # a stem is e ** 2 times likelier in toxic texts, at least
-EVIDENCE = 25.0  # least log-likelihood ratio of a stem, which keeps chance finds out
+EVIDENCE = 10.0  # least log-likelihood ratio of a stem, which keeps chance finds out
 THRESHOLD = 0.3
 
 #: Cyrillic and Greek letters that look like Latin ones, and what they look like.
@@ -114,10 +114,9 @@ def learn(texts: list[tuple[str, int]]) -> Lexicon:
             weights[stem] = weight
     # A longer stem that is found no more often than its beginning says nothing new.
     shortest = {s: w for s, w in weights.items() if weights.get(s[:-1], 0.0) < w or seen[1][s[:-1]] == 0}
-    top = dict(sorted(shortest.items(), key=lambda x: (-x[1] * seen[1][x[0]], x[0]))[:TERMS])
-    bad = {w for pair in pairs[0] for w in pair if any(w[:k] in top for k in range(STEM, LONGEST + 1))}
+    bad = {w for pair in pairs[0] for w in pair if any(w[:k] in shortest for k in range(STEM, LONGEST + 1))}
     harmless = [p for p, n in pairs[0].items() if n >= 3 and not pairs[1][p] and not bad.isdisjoint(p)]
-    lexicon = Lexicon(top, sorted(" ".join(p) for p in harmless)[:TERMS])
+    lexicon = Lexicon(dict(sorted(shortest.items())), sorted(" ".join(p) for p in harmless))
     automaton = lexicon.automaton()
     x = np.array([[burden(t, automaton), 1.0] for t, _ in texts])
     y = np.array([toxic for _, toxic in texts], float)
@@ -134,15 +133,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]
     """About TOXIC_SAMPLE toxic and CLEAN_SAMPLE other texts that may be learned from.
 
     Rows are picked by a hash of their id, at rates that follow from the number
-    of labels.
+    of labels. Texts over SAMPLE_CHARS are not learned from.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     rate = F.when(F.col("toxic") == 1, TOXIC_SAMPLE / max(counts.get(1, 0), 1))
     rate = rate.otherwise(CLEAN_SAMPLE / max(counts.get(0, 0), 1))
-    pick = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_003)) / 1_000_003
+    pick = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string")), 11) / 2.0**53
     chosen = known.where(pick < rate).select("doc_id", "toxic")
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").collect()
+    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id").collect()
     return sorted((r["text"], int(r["toxic"])) for r in rows)
 
 
