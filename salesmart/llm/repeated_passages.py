@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import stored, stored_meanwhile
 
 LENGTH = 200  # bytes of a repeated string
 TEXTS_AT_ONCE = 64  # texts whose names leave a task together
@@ -161,13 +161,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     long = texts.where(F.octet_length("data") >= length)
     found = _named(long.select("key", "data"), ["name", "context", "at"], samples).distinct()
-    found = stored(_repeated(stored(found, "samples")), "repeated-samples")
+    with stored_meanwhile(found, "samples") as every:
+        found = stored(_repeated(every), "repeated-samples")
     contexts = found.groupBy("name", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("first"))
     contexts = stored(contexts, "contexts")
     whole = _by_text(found.join(contexts.where("n > 1"), ["name", "context"], "left_semi"), "whole")
     edges = _by_text(_repeated(contexts).select("first.*"), "marks")
     near = long.select("key", "data").join(edges, "key").sortWithinPartitions("key")
-    starts = _by_text(_repeated(stored(_named(near, ["name", "at"], strings), "string-names")), "starts")
+    with stored_meanwhile(_named(near, ["name", "at"], strings), "string-names") as every:
+        starts = stored(_by_text(_repeated(every), "starts"), "repeated-strings")
     copies = long.groupBy("key").agg((F.count("*") > 1).alias("copied")).where("copied")
     gone = starts.join(whole, "key", "full").join(copies, "key", "full")
     ready = texts.join(gone, "key", "left").select("doc_id", "data", "starts", "whole", "copied")
