@@ -1,16 +1,17 @@
 """Finding documents that contain passages of a benchmark, word for word or reworded.
 
-A document window about as long as a benchmark item matches if most of the
-item's words occur in it in the same order (longest common subsequence), those
-of the item's ending, where the answer stands, included.
+Passages are compared in a latent space: a randomised singular value
+decomposition of the corpus's TF-IDF passages gives every word a short vector,
+and a passage is the sum of its words'. Document windows about as long as a
+benchmark item whose vector points the same way are candidates.
 
-Windows that can match are found by the item's rarest words: as only so many of
-an item's words may be missing, a match has at least a certain number of any
-subset of them. Windows with fewer are passed over, which loses no match.
+Heavily reworded passages may point elsewhere. The item's rarest words add those:
+as only so many of an item's words may be missing, a match has at least a certain
+number of any subset of them. So no match is lost, whatever its cosine.
 
-How close a match is in meaning is told in a latent space: a randomised singular
-value decomposition of the corpus's TF-IDF passages gives every word a short
-vector, and a passage is the sum of its words'.
+A candidate counts if most of the item's words occur in it in the same order
+(longest common subsequence), those of the item's ending, where the answer
+stands, included.
 
 Texts are turned once into 32-bit word hashes, which all passes read.
 """
@@ -34,6 +35,7 @@ RANK = 24  # dimensions of the latent space
 COMMON_PARTS = 8  # leading dimensions left out: they tell languages apart, not passages
 EXTRA = 8  # further random directions, for accuracy
 PASSAGE = 64  # words of a passage in the decomposition
+COSINE = 0.6  # least similarity of a candidate in the latent space
 CELLS = 1 << 16  # cells that words are hashed into to find an item's rare ones
 COMMON = 0.7  # least share of the item's words found in order
 ANSWER_WORDS = 5  # length of an item's ending
@@ -125,7 +127,7 @@ def latent_vectors(rows: DataFrame, rank: int = RANK, seed: int = 11) -> np.ndar
     def multiply(total: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> None:
         place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
         passage = np.cumsum(place % PASSAGE == 0) - 1
-        features = words % FEATURES
+        features = (words % FEATURES).astype(np.int64)
         for a in range(0, len(words) and int(passage[-1]) + 1, 1024):
             at = slice(*np.searchsorted(passage, [a, a + 1024]))
             cells = (passage[at] - a) * FEATURES + features[at]
@@ -161,6 +163,29 @@ def common_words(item: np.ndarray, window: np.ndarray) -> np.ndarray:
     return used
 
 
+def running_sums(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each place in words, the sum of the vectors of all words before it; one row for each dimension."""
+    features = (words % FEATURES).astype(np.int64)
+    sums = np.zeros((vectors.shape[1], len(words) + 1))
+    for row, values in zip(sums, vectors.T.astype(float), strict=True):
+        np.cumsum(values.take(features), out=row[1:])
+    return sums
+
+
+def window_cosines(before: np.ndarray, step: int, length: int, items: np.ndarray) -> np.ndarray:
+    """Cosines in the latent space of windows, one at every step, with items, whose vectors have unit length.
+
+    A window's vector is the difference of two of the running sums before.
+    """
+    sums = np.empty((len(before), len(range(0, before.shape[1] - 1, step))), np.float32)
+    for row, total in zip(sums, before, strict=True):
+        ends = total[length::step][: len(row)]
+        np.subtract(ends, total[:-1:step][: len(ends)], out=row[: len(ends)], casting="same_kind")
+        row[len(ends) :] = total[-1] - total[:-1:step][len(ends) :]
+    sums /= np.maximum(np.sqrt(np.einsum("ij,ij->j", sums, sums)), 1e-6)
+    return sums.T @ items.T
+
+
 def _least_common(n: int) -> int:
     """How many of an item's n words a match has at least."""
     return int(np.argmax(np.arange(n + 1) / n >= COMMON))
@@ -186,7 +211,7 @@ def sharing(words, starts, width, items, near, asked) -> tuple[np.ndarray, np.nd
     for k in range(0, len(near), 1024):
         item = items[asked[k : k + 1024]]
         places = starts[near[k : k + 1024]][:, None] + np.arange(width)
-        window = words[np.clip(places, 0, len(words) - 1)]
+        window = words[np.clip(places, 0, len(words) - 1)].astype(items.dtype)
         found = np.zeros(item.shape, bool)
         for j in range(width):
             found |= item == window[:, j, None]
@@ -238,26 +263,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for q, (cells, _) in enumerate(chosen):
             rare[length][cells, q] = True
         needed[length] = np.array([n for _, n in chosen])
-    wanted = np.logical_or.reduce([r.any(1) for r in rare.values()])
+    wanted = {length: r.any(1) for length, r in rare.items()}
 
     def in_slice(words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int, int], tuple]:
         """Best match of each row, item class and item: word, cosine, common."""
         best: dict[tuple[int, int, int], tuple] = {}
-        cells = words % CELLS
-        hits = np.flatnonzero(wanted[cells])
+        cells = (words % CELLS).astype(np.int64)
+        before = running_sums(vectors, words)
         for length, group in items.items():
             # Windows may run across texts; each belongs to the text that its middle is in.
             # The word order is compared up to a step further on both sides.
             step = max(1, length // 4)
             start = np.arange(0, len(words), step)
             owner = np.searchsorted(bounds, np.minimum(start + length // 2, len(words) - 1), "right") - 1
+            hits = np.flatnonzero(wanted[length][cells])
             hit, item = np.nonzero(rare[length][cells[hits]])
             found = np.bincount(hits[hit] // step * len(group) + item, minlength=len(start) * len(group))
-            running = np.zeros((len(start) + 1, len(group)), np.int64)
-            np.cumsum(found.reshape(len(start), len(group)), axis=0, out=running[1:])
-            k = np.arange(len(start))
-            last = np.minimum(k + 1 - (-length // step), len(start))
-            near, asked = np.nonzero(running[last] - running[np.maximum(k - 1, 0)] >= needed[length])
+            # Each window's own steps, and one more on both sides.
+            span = 2 - (-length // step)
+            in_step = np.zeros((len(start) + span - 1, len(group)), np.int32)
+            in_step[1 : len(start) + 1] = found.reshape(len(start), len(group))
+            enough = sum(in_step[d : d + len(start)] for d in range(span)) >= needed[length]
+            cosines = window_cosines(before, step, length, queries[length])
+            near, asked = np.nonzero((cosines >= COSINE) | enough)
             near, asked = sharing(words, start - step, length + 2 * step, padded[length], near, asked)
             for i, q in zip(near, asked, strict=True):
                 row, hashes = int(owner[i]), group[q][1]
