@@ -1,12 +1,11 @@
 """Workbook ingest: every sheet of a folder of workbooks into raw tables.
 
 All workbooks are decoded in parallel, each once for all its sheets; the
-decoded rows are checkpointed in the cluster's shared checkpoint folder, so
-the sheets are then published from that copy instead of decoding again.
+decoded rows are written to the warehouse with a folder for each sheet, so that
+each sheet is then published from its own rows alone.
 Headers are named by the header rule, and each sheet's union of rows replaces
 ``raw.raw_<sheet in lower case>`` through the warehouse, so readers never see
-a half-loaded sheet. Only row counts come back to the driver. Without a
-checkpoint folder, each sheet is decoded in its own pass.
+a half-loaded sheet. Only row counts come back to the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from salesmart.plans.warehouse import Warehouse, new_version, with_retries
 from salesmart.sources.raw import RAW_SCHEMAS, SHEETS
 from salesmart.sources.workbook import (
     column_types,
-    scan_sheet,
     scan_sheets,
     scan_whole_sheets,
     typed_sheet,
@@ -34,20 +32,11 @@ def workbook_ingest(
     wh = Warehouse(spark)
     wh.ensure_namespace(schema)
     wanted = {sheet: RAW_SCHEMAS[SHEETS[sheet]] for sheet in sheets or list(SHEETS)}
-    if spark.sparkContext.getCheckpointDir():
-        decoded = scan_sheets(spark, folder, wanted).checkpoint(eager=True)
-
-        def build(sheet):
-            return typed_sheet(decoded, sheet, wanted[sheet])
-    else:
-
-        def build(sheet):
-            return scan_sheet(spark, folder, sheet, wanted[sheet])
-
+    decoded = decoded_once(spark, scan_sheets(spark, folder, wanted), new_version())
     counts = []
     for sheet in wanted:
         table = f"raw_{sheet.lower()}"
-        rows = with_retries(lambda s=sheet, t=table: wh.publish(build(s), schema, t))
+        rows = with_retries(lambda s=sheet, t=table: wh.publish(typed_sheet(decoded, s, wanted[s]), schema, t))
         counts.append((sheet, rows))
     return spark.createDataFrame(counts, "sheet string, row_count bigint")
 

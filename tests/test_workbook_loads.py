@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from test_sources import _workbook
 
 from salesmart.plans import ingest, refresh
+from salesmart.plans.warehouse import Warehouse
 from salesmart.sources import raw
 
 
@@ -84,6 +85,21 @@ def test_sheets_are_decoded_once_for_each_run(spark, books):
     assert ingest.decoded_once(spark, other, f"{run}-next").first().cells == "b"
 
 
+def test_each_sheet_is_loaded_from_its_own_rows(spark, books, monkeypatch):
+    monkeypatch.setitem(raw.RAW_SCHEMAS, "raw_surprise", T.StructType().add("whole", "double").add("mixed", "string"))
+    monkeypatch.setitem(raw.SHEETS, "Surprise", "raw_surprise")
+    plans, publish = [], Warehouse.publish
+
+    def noted(wh, df, *at):
+        plans.append(df._jdf.queryExecution().toString())
+        return publish(wh, df, *at)
+
+    monkeypatch.setattr(Warehouse, "publish", noted)
+    found = ingest.workbook_ingest(spark, books, ["Surprise"], schema="undeclared").collect()
+    assert [tuple(r) for r in found] == [("Surprise", 3)]
+    assert "PartitionFilters: [isnotnull(sheet" in plans[0]
+
+
 def test_a_workbook_without_the_sales_sheets_is_refused(spark, books):
     with pytest.raises(Exception, match="not found"):
         refresh.workbooks_to_marts(spark, books)
