@@ -9,8 +9,8 @@ The 38 declared rules are data (``RULES``). Four kinds exist:
 * relationships -- one violation per child row whose non-NULL key has no
   parent row.
 
-The report is one Spark plan: all rules of a table are answered from one GROUPING
-SETS aggregate that counts rows per column and value, so each table is scanned
+The report is one Spark plan: all rules of a table are answered from one
+aggregate that counts rows per column and value, so each table is scanned
 once for its own rules and no check materialises its violating rows just to
 count them.
 """
@@ -245,17 +245,14 @@ def value_counts(table: DataFrame, rules: list[Check]) -> DataFrame:
     kinds: dict[str, set[str]] = {}
     for r in rules:
         kinds.setdefault(r.column, set()).add(r.kind)
-    texts = [
-        F.when(F.col(c).isNotNull(), F.lit("")) if found == {"not_null"} else _text(F.col(c))
+    values = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.when(F.col(c).isNotNull(), F.lit("")) if found == {"not_null"} else _text(F.col(c))).alias("value"),
+        )
         for c, found in kinds.items()
     ]
-    keys = [f"key_{i}" for i in range(len(texts))]
-    narrow = table.select(*[text.alias(key) for text, key in zip(texts, keys)])
-    grouped = narrow.groupingSets([[key] for key in keys], *keys).agg(
-        F.count(F.lit(1)).alias("n"), *[F.grouping(key).alias(f"without_{key}") for key in keys]
-    )
-    name = F.coalesce(*[F.when(F.col(f"without_{key}") == 0, F.lit(c)) for key, c in zip(keys, kinds)])
-    return grouped.select(name.alias("column_name"), F.coalesce(*keys).alias("value"), "n")
+    return table.select(F.inline(F.array(*values))).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _rule_table(tables: dict[str, DataFrame], rules: list[Check]) -> DataFrame:
@@ -296,26 +293,31 @@ def quality_report(tables: dict[str, DataFrame], models=None) -> DataFrame:
             outside = outside | (of(r) & ~F.col("value").isin(accepted))
 
     related = [r for r in rules if r.kind == "relationships"]
+    parent = F.coalesce(*[F.when(of(r), F.lit(".".join(r.parent))) for r in related], F.lit(None).cast("string"))
+    filled = F.col("value").isNotNull()
+    # Values are needed further only where they refer to another table; ids, one for
+    # nearly each row, end here.
+    found = counts.groupBy(
+        "model", "column_name", parent.alias("parent"), F.when(parent.isNotNull(), F.col("value")).alias("key")
+    ).agg(
+        F.sum(F.when(~filled, F.col("n"))).alias("not_null"),
+        F.count_if(filled & (F.col("n") > 1)).alias("unique"),
+        F.count_if(filled & outside).alias("accepted_values"),
+        F.sum(F.when(filled, F.col("n"))).alias("filled"),
+    )
     known = F.lit(None)
     if related:
-        names = {parent: ".".join(parent) for parent in dict.fromkeys(r.parent for r in related)}
         parents = _union(
             [
-                tables[m].select(F.lit(name).alias("parent"), _text(F.col(c)).alias("value"))
-                for (m, c), name in names.items()
+                tables[m].select(F.lit(f"{m}.{c}").alias("parent"), _text(F.col(c)).alias("key"))
+                for m, c in dict.fromkeys(r.parent for r in related)
             ]
         )
-        parent = F.coalesce(*[F.when(of(r), F.lit(names[r.parent])) for r in related])
-        parents = parents.distinct().withColumn("known", F.lit(True))
-        counts = counts.withColumn("parent", parent).join(parents, ["parent", "value"], "left")
+        found = found.join(parents.distinct().withColumn("known", F.lit(True)), ["parent", "key"], "left")
         known = F.col("known")
-
-    filled = F.col("value").isNotNull()
-    totals = counts.groupBy("model", "column_name").agg(
-        F.sum(F.when(~filled, F.col("n"))).alias("not_null"),
-        F.count_if(filled & (F.col("n") > 1)).alias("unique"),
-        F.count_if(filled & outside).alias("accepted_values"),
-        F.sum(F.when(filled & known.isNull(), F.col("n"))).alias("relationships"),
+    totals = found.groupBy("model", "column_name").agg(
+        *[F.sum(k).alias(k) for k in ("not_null", "unique", "accepted_values")],
+        F.sum(F.when(known.isNull(), F.col("filled"))).alias("relationships"),
     )
     failures = F.coalesce(
         *[F.when(F.col("check_name") == k, F.col(k)) for k in ("not_null", "unique", "accepted_values", "relationships")],

@@ -81,6 +81,25 @@ def test_quality_report_reads_the_fact_twice(spark):
     assert fact_scans(plan_of(quality.quality_report(tables, ["stg_transactions"]))) == 1
 
 
+def test_ids_are_counted_before_references_are_looked_up(spark):
+    sale = {"transaction_id": "T1", "product_id": "P1", "distributor_id": "D1", "salesperson_id": "S1"}
+    sale |= {"revenue_ngn": 1.0, "transaction_status": "Completed", "is_returned": False}
+    tables = {
+        "stg_transactions": spark.createDataFrame([sale]),
+        "stg_products": spark.createDataFrame([{"product_id": "P1"}]),
+        "stg_salespersons": spark.createDataFrame([{"salesperson_id": "S2"}]),
+    }
+    report = quality.quality_report(tables, ["stg_transactions"])
+    assert [(r.column_name, r.failures) for r in report.collect() if r.check_name == "relationships"] == [
+        ("product_id", 0),
+        ("salesperson_id", 1),
+    ]
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    lookup = next(n for n, line in enumerate(plan) if "Join LeftOuter" in line and "parent" in line)
+    # All ids of a table without such a reference are one row by then.
+    assert "Aggregate [" in plan[lookup + 1] and "AS unique" in plan[lookup + 1]
+
+
 @pytest.mark.parametrize(
     ("name", "first", "end"),
     [
